@@ -1,0 +1,84 @@
+"""The boosted-tree price model, as one MLlib pipeline.
+
+Stages: a SQL stage that encodes each nullable feature twice, with a very low
+and a very high finite stand-in for missing (a tree split on one copy sends
+missing rows left, on the other right, since MLlib trees take no nulls); a
+region indexer in ascending name order and a one-hot encoder that keeps every
+region; the feature assembler; and a weighted gradient-boosted regressor.
+The whole pipeline is stored and reloaded, so scoring needs only raw features.
+
+MLlib's squared-error boosting fits each tree to twice the residual, so the
+configured learning rate is halved to take the same step per tree.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from panelcast.config import DEFAULT_CONFIG, ForecastConfig
+from panelcast.operators.features import FEATURE_COLUMNS
+
+# Stand-ins for a missing feature value, far outside any price.
+MISSING_LOW = -1.0e12
+MISSING_HIGH = 1.0e12
+
+
+def _encode_missing_sql(features: tuple[str, ...]) -> str:
+    parts = []
+    for f in features:
+        parts.append(f"coalesce({f}, {MISSING_LOW!r}) AS {f}__lo")
+        parts.append(f"coalesce({f}, {MISSING_HIGH!r}) AS {f}__hi")
+    return "SELECT *, " + ", ".join(parts) + " FROM __THIS__"
+
+
+def region_indexer(panel: DataFrame) -> StringIndexerModel:
+    """Indicator positions: the regions of the merged panel in ascending name order."""
+    indexer = StringIndexer(inputCol="county", outputCol="county_idx", stringOrderType="alphabetAsc", handleInvalid="keep")
+    return indexer.fit(panel.select("county").distinct())
+
+
+def build_pipeline(cfg: ForecastConfig = DEFAULT_CONFIG, features: tuple[str, ...] = FEATURE_COLUMNS) -> list:
+    encoded = [f"{f}__{side}" for f in features for side in ("lo", "hi")]
+    return [
+        SQLTransformer(statement=_encode_missing_sql(features)),
+        OneHotEncoder(inputCol="county_idx", outputCol="county_vec", dropLast=False, handleInvalid="keep"),
+        VectorAssembler(inputCols=[*encoded, "county_vec"], outputCol="features"),
+        GBTRegressor(
+            featuresCol="features",
+            labelCol="price",
+            weightCol="weight",
+            predictionCol="prediction",
+            maxIter=cfg.trees,
+            stepSize=cfg.learning_rate / 2.0,
+            maxDepth=cfg.max_depth,
+            minInstancesPerNode=cfg.min_rows_per_leaf,
+            maxBins=cfg.max_bins,
+            subsamplingRate=1.0,
+            featureSubsetStrategy="all",
+            lossType="squared",
+            seed=cfg.seed,
+        ),
+    ]
+
+
+def fit_model(train: DataFrame, panel: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG) -> PipelineModel:
+    """Fit once on the training rows (county, features, price, weight); indicators cover every panel region."""
+    indexer = region_indexer(panel)
+    stages = build_pipeline(cfg)
+    fitted = Pipeline(stages=[indexer, *stages]).fit(train)
+    return fitted
+
+
+def save_model(model: PipelineModel, path: str) -> PipelineModel:
+    """Store the pipeline and return the reloaded copy, which is what scoring uses."""
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
+def predict(model: PipelineModel, rows: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Score rows carrying county and the raw features; keeps ``keep`` columns and ``prediction``."""
+    return model.transform(rows).select(*keep, F.col("prediction").cast("double").alias("prediction"))
