@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.prepare import clean_feed
+from panelcast.operators.prepare import clean_feed, weekly_mean
+from panelcast.operators.revisions import as_delivery, merge_panels
+from panelcast.operators.revisions import delivery_weekly_means as delivery_weekly_means_of
 from panelcast.plans.run import PanelRun
+from panelcast.sources import TableStore, read_csv_deliveries
 
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +95,22 @@ def fallback_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(n < run.cfg.min_history)
         .select("county", n.alias("n_rows"), F.lit(run.cfg.fallback_price).alias("forecast"))
     )
+
+
+def csv_merged_panel(
+    spark: SparkSession, data_dir: str, base_csv: str, delivery_csvs: list[str], store: TableStore | None = None
+) -> DataFrame:
+    """The merged target panel built from headed CSV files instead of tables, stored as a table.
+
+    Columns are bound by header name; listed delivery files that do not exist
+    are skipped; a delivery's priority is its place in ``delivery_csvs``.
+    The rules are those of the table-based merge.
+    """
+    run = PanelRun.open(spark, data_dir, store=store)
+    base, deliveries = read_csv_deliveries(spark, base_csv, delivery_csvs)
+    incoming = as_delivery(weekly_mean(clean_feed(base, run.counties, run.cfg)))
+    if deliveries is not None:
+        incoming = incoming.unionByName(
+            delivery_weekly_means_of(deliveries, run.counties, run.cfg).select("delivery", "county", "week_start", "price")
+        )
+    return run.store.write(merge_panels(incoming), "csv_merged_panel")

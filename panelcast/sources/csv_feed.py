@@ -54,7 +54,7 @@ def read_csv_deliveries(spark: SparkSession, base_path: str, delivery_paths: lis
         try:
             feed = read_csv_feed(spark, path)
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(getattr(err, "getErrorClass", lambda: "")() or "") or "PATH_NOT_FOUND" in str(err):
+            if err.getCondition() == "PATH_NOT_FOUND":
                 continue
             raise
         parts.append(feed.withColumn("delivery", F.lit(priority)))

@@ -55,6 +55,10 @@ class TableStore:
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def versions(self, name: str) -> list[int]:
+        """Complete versions of a table, ascending."""
+        return self._versions(name)
+
     def _versions(self, name: str) -> list[int]:
         path = self._Path(self.table_path(name))
         if not self._fs.exists(path):
