@@ -1,0 +1,250 @@
+"""Histogram gradient boosting on Spark aggregations.
+
+A closer match to the reference estimator than MLlib's boosted trees:
+
+* the ensemble starts at the weighted mean of the label, and every tree is
+  shrunk by the learning rate;
+* each numeric feature is cut into at most ``max_bins`` quantile bins, with
+  missing values in a bin of their own whose side is learned at every split
+  (when a node saw no missing values, they follow the larger child);
+* split gain is ``G_L²/(H_L+λ) + G_R²/(H_R+λ) − G²/(H+λ)`` for squared error,
+  with weighted gradients ``G`` and hessians ``H``, at least
+  ``min_rows_per_leaf`` rows per child; leaves are ``−rate·G/(H+λ)``;
+* the region indicator is one feature per region, split one-versus-rest.
+
+Trees grow level by level to ``max_depth``. Per level one grouped
+aggregation builds (node, feature, bin) histograms of summed gradients,
+hessians and row counts; only these histograms, bounded by nodes × features ×
+bins and nodes × regions, reach the driver, which picks the splits. Rows then
+move to their child nodes through a column expression, with no shuffle.
+Predictions are refreshed after every tree and checkpointed every few trees,
+so lineage stays short.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from panelcast.config import DEFAULT_CONFIG, ForecastConfig
+
+_CHECKPOINT_EVERY = 10
+
+
+@dataclass
+class Split:
+    node: int
+    feature: str
+    kind: str  # "num": value < threshold goes left; "cat": value == category goes right
+    threshold: float | None
+    category: str | None
+    missing_left: bool
+    gain: float
+    rows: int
+
+
+@dataclass
+class Tree:
+    splits: dict[int, Split] = field(default_factory=dict)
+    leaves: dict[int, float] = field(default_factory=dict)
+
+
+def _goes_left(split: Split) -> Column:
+    if split.kind == "cat":
+        return F.coalesce(F.col(split.feature) != F.lit(split.category), F.lit(True))
+    value = F.col(split.feature)
+    return F.when(value.isNull(), F.lit(split.missing_left)).otherwise(value < F.lit(split.threshold))
+
+
+def _route(tree: Tree, node: Column) -> Column:
+    """Child node of each row for one level of splits."""
+    out = node
+    for n, s in tree.splits.items():
+        out = F.when(node == n, F.when(_goes_left(s), F.lit(2 * n)).otherwise(F.lit(2 * n + 1))).otherwise(out)
+    return out
+
+
+def tree_value(tree: Tree) -> Column:
+    """The tree's leaf value for each row, as one nested CASE expression."""
+
+    def at(n: int) -> Column:
+        if n in tree.splits:
+            s = tree.splits[n]
+            return F.when(_goes_left(s), at(2 * n)).otherwise(at(2 * n + 1))
+        return F.lit(float(tree.leaves.get(n, 0.0)))
+
+    return at(1)
+
+
+@dataclass
+class HistBoostModel:
+    baseline: float
+    trees: list[Tree]
+    features: tuple[str, ...]
+    category: str
+
+    def prediction(self) -> Column:
+        total: Column = F.lit(self.baseline)
+        for t in self.trees:
+            total = total + tree_value(t)
+        return total
+
+    def transform(self, df: DataFrame, chunk: int = 20) -> DataFrame:
+        """Add ``prediction``, summing trees in chunks so each projection stays small."""
+        out = df.withColumn("prediction", F.lit(self.baseline))
+        for i in range(0, len(self.trees), chunk):
+            part: Column = F.lit(0.0)
+            for t in self.trees[i : i + chunk]:
+                part = part + tree_value(t)
+            out = out.withColumn("prediction", F.col("prediction") + part)
+        return out
+
+    def tree_table(self, spark) -> DataFrame:
+        rows = []
+        for i, t in enumerate(self.trees):
+            for n, s in sorted(t.splits.items()):
+                rows.append((i, n, s.feature, s.threshold, s.category, s.missing_left, None, s.gain, s.rows))
+            for n, v in sorted(t.leaves.items()):
+                rows.append((i, n, None, None, None, None, float(v), None, None))
+        schema = (
+            "tree int, node int, feature string, threshold double, category string, "
+            "missing_left boolean, leaf_value double, gain double, rows bigint"
+        )
+        return spark.createDataFrame(rows, schema).withColumn("baseline", F.lit(self.baseline))
+
+
+def _best_numeric(hist: np.ndarray, edges: np.ndarray, tot: tuple[float, float, int], lam: float, min_rows: int):
+    """Best split of one node on one binned feature; ``hist`` rows are bins (last = missing): g, h, n."""
+    g_all, h_all, n_all = tot
+    base = g_all * g_all / (h_all + lam)
+    nb = len(edges) + 1
+    g, h, n = hist[:nb, 0], hist[:nb, 1], hist[:nb, 2]
+    mg, mh, mn = hist[nb]
+    cg, ch, cn = np.cumsum(g)[:-1], np.cumsum(h)[:-1], np.cumsum(n)[:-1]
+    best = None
+    options = [True, False] if mn > 0 else [None]
+    for miss_left in options:
+        lg = cg + (mg if miss_left else 0.0)
+        lh = ch + (mh if miss_left else 0.0)
+        ln = cn + (mn if miss_left else 0)
+        rg, rh, rn = g_all - lg, h_all - lh, n_all - ln
+        ok = (ln >= min_rows) & (rn >= min_rows) & (lh >= 1e-3) & (rh >= 1e-3)
+        gain = np.where(ok, lg * lg / (lh + lam) + rg * rg / (rh + lam) - base, -np.inf)
+        i = int(np.argmax(gain))
+        if np.isfinite(gain[i]) and gain[i] > 0 and (best is None or gain[i] > best[0]):
+            left_missing = miss_left if miss_left is not None else bool(cn[i] >= n_all - mn - cn[i])
+            best = (float(gain[i]), float(edges[i]), left_missing)
+    return best
+
+
+class HistogramBoosting:
+    def __init__(self, cfg: ForecastConfig = DEFAULT_CONFIG, features: tuple[str, ...] = (), category: str = "county"):
+        self.cfg = cfg
+        self.features = features
+        self.category = category
+
+    def _edges(self, df: DataFrame) -> dict[str, np.ndarray]:
+        probs = [i / self.cfg.max_bins for i in range(1, self.cfg.max_bins)]
+        qs = df.approxQuantile(list(self.features), probs, 1.0 / (4 * self.cfg.max_bins))
+        return {f: np.unique(np.asarray(q, dtype=float)) for f, q in zip(self.features, qs)}
+
+    def fit(self, train: DataFrame, label: str = "price", weight: str = "weight") -> HistBoostModel:
+        cfg, lam = self.cfg, self.cfg.l2
+        cols = [label, weight, self.category, *self.features]
+        base = train.select(*cols).where(F.col(label).isNotNull())
+        edges = self._edges(base)
+        splits = [[-float("inf"), *e.tolist(), float("inf")] for e in (edges[f] for f in self.features)]
+        binned_cols = [f"_b{i}" for i in range(len(self.features))]
+        nan_filled = base.select(
+            *cols, *[F.coalesce(F.col(f).cast("double"), F.lit(float("nan"))).alias(f"_x{i}") for i, f in enumerate(self.features)]
+        )
+        binned = Bucketizer(
+            splitsArray=splits, inputCols=[f"_x{i}" for i in range(len(self.features))], outputCols=binned_cols, handleInvalid="keep"
+        ).transform(nan_filled)
+        binned = binned.select(*cols, *[F.col(b).cast("int").alias(b) for b in binned_cols])
+
+        w = binned.agg(F.sum(F.col(label) * F.col(weight)), F.sum(weight)).first()
+        baseline = float(w[0] / w[1])
+        data = binned.withColumn("_pred", F.lit(baseline)).checkpoint(eager=True)
+        trees: list[Tree] = []
+        for t in range(cfg.trees):
+            tree = self._grow(data, edges, binned_cols, label, weight, lam)
+            trees.append(tree)
+            data = data.withColumn("_pred", F.col("_pred") + tree_value(tree))
+            data = data.checkpoint(eager=True) if (t + 1) % _CHECKPOINT_EVERY == 0 else data.cache()
+        return HistBoostModel(baseline, trees, self.features, self.category)
+
+    def _grow(self, data: DataFrame, edges, binned_cols, label, weight, lam) -> Tree:
+        cfg = self.cfg
+        g = (F.col("_pred") - F.col(label)) * F.col(weight)
+        rows = data.select(F.lit(1).alias("_node"), g.alias("_g"), F.col(weight).alias("_h"), self.category, *binned_cols, *self.features)
+        n_num = len(binned_cols)
+        # One long row per (feature, bin) and one for the region; a single grouped
+        # aggregation per level gives every histogram.
+        keys = [F.struct(F.lit(i).alias("f"), F.col(b).alias("bin"), F.lit(None).cast("string").alias("cat")) for i, b in enumerate(binned_cols)]
+        keys.append(F.struct(F.lit(n_num).alias("f"), F.lit(None).cast("int").alias("bin"), F.col(self.category).alias("cat")))
+        tree = Tree()
+        level_nodes = [1]
+        for depth in range(cfg.max_depth + 1):
+            if depth < cfg.max_depth:
+                long = rows.select("_node", "_g", "_h", F.explode(F.array(*keys)).alias("_k"))
+                hist = long.groupBy("_node", "_k.f", "_k.bin", "_k.cat").agg(F.sum("_g"), F.sum("_h"), F.count(F.lit(1))).collect()
+            else:
+                hist = [(r[0], n_num, None, None, r[1], r[2], r[3]) for r in
+                        rows.groupBy("_node").agg(F.sum("_g"), F.sum("_h"), F.count(F.lit(1))).collect()]
+            totals: dict[int, list[float]] = {}
+            by_node: dict[int, list] = {}
+            for node, f, b, cat, sg, sh, sn in hist:
+                by_node.setdefault(node, []).append((f, b, cat, sg, sh, sn))
+                if f == n_num:
+                    t = totals.setdefault(node, [0.0, 0.0, 0])
+                    t[0] += sg
+                    t[1] += sh
+                    t[2] += sn
+            level = Tree()
+            if depth < cfg.max_depth:
+                for node in level_nodes:
+                    if node in totals:
+                        split = self._best_split(node, totals[node], by_node[node], edges, lam)
+                        if split is not None:
+                            level.splits[node] = split
+            for node in level_nodes:
+                if node in totals and node not in level.splits:
+                    gs, hs, _ = totals[node]
+                    tree.leaves[node] = -cfg.learning_rate * gs / (hs + lam)
+            tree.splits.update(level.splits)
+            if not level.splits:
+                break
+            rows = rows.withColumn("_node", _route(level, F.col("_node")))
+            level_nodes = [c for n in level.splits for c in (2 * n, 2 * n + 1)]
+        return tree
+
+    def _best_split(self, node, tot, entries, edges, lam) -> Split | None:
+        cfg = self.cfg
+        n_num = len(self.features)
+        arrays = {i: np.zeros((len(edges[f]) + 2, 3)) for i, f in enumerate(self.features)}
+        cats = []
+        for f, b, cat, sg, sh, sn in entries:
+            if f < n_num:
+                arrays[f][b] += (sg, sh, sn)
+            elif cat is not None:
+                cats.append((cat, sg, sh, sn))
+        best: Split | None = None
+        for i, f in enumerate(self.features):
+            found = _best_numeric(arrays[i], edges[f], tuple(tot), lam, cfg.min_rows_per_leaf)
+            if found and (best is None or found[0] > best.gain):
+                best = Split(node, f, "num", found[1], None, found[2], found[0], int(tot[2]))
+        g_all, h_all, n_all = tot
+        base = g_all * g_all / (h_all + lam)
+        for key, sg, sh, sn in sorted(cats):
+            lg, lh, ln = g_all - sg, h_all - sh, n_all - sn
+            if sn < cfg.min_rows_per_leaf or ln < cfg.min_rows_per_leaf or sh < 1e-3 or lh < 1e-3:
+                continue
+            gain = lg * lg / (lh + lam) + sg * sg / (sh + lam) - base
+            if gain > 0 and (best is None or gain > best.gain):
+                best = Split(node, self.category, "cat", None, key, True, float(gain), int(n_all))
+        return best

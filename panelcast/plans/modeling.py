@@ -13,6 +13,7 @@ from panelcast.operators import forecast as fc
 from panelcast.operators import metrics
 from panelcast.operators import model as mdl
 from panelcast.operators.features import FEATURE_COLUMNS
+from panelcast.operators.histgb import HistogramBoosting
 from panelcast.plans.forecasting import hybrid_forecasts
 from panelcast.plans.run import PanelRun
 from panelcast.sources import write_submission
@@ -102,3 +103,10 @@ def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ordered = submission.orderBy("forecast_date", "list_order").select("ID", "Target_RMSE", "Target_MAE")
     write_submission(ordered, f"{run.store.root}/submission")
     return ordered
+
+
+def histogram_boosting_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the histogram boosted trees (weighted-mean start, L2-shrunk leaves) on training rows; one row per tree node."""
+    run = PanelRun.open(spark, data_dir)
+    model = HistogramBoosting(run.cfg, FEATURE_COLUMNS, "county").fit(run.split_rows("train"))
+    return model.tree_table(spark)
