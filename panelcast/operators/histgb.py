@@ -133,7 +133,8 @@ def _best_numeric(hist: np.ndarray, edges: np.ndarray, tot: tuple[float, float,
         ln = cn + (mn if miss_left else 0)
         rg, rh, rn = g_all - lg, h_all - lh, n_all - ln
         ok = (ln >= min_rows) & (rn >= min_rows) & (lh >= 1e-3) & (rh >= 1e-3)
-        gain = np.where(ok, lg * lg / (lh + lam) + rg * rg / (rh + lam) - base, -np.inf)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = np.where(ok, lg * lg / (lh + lam) + rg * rg / (rh + lam) - base, -np.inf)
         i = int(np.argmax(gain))
         if np.isfinite(gain[i]) and gain[i] > 0 and (best is None or gain[i] > best[0]):
             left_missing = miss_left if miss_left is not None else bool(cn[i] >= n_all - mn - cn[i])

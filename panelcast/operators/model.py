@@ -7,8 +7,9 @@ region indexer in ascending name order and a one-hot encoder that keeps every
 region; the feature assembler; and a weighted gradient-boosted regressor.
 The whole pipeline is stored and reloaded, so scoring needs only raw features.
 
-MLlib's squared-error boosting fits each tree to twice the residual, so the
-configured learning rate is halved to take the same step per tree.
+The configured learning rate is MLlib's ``stepSize``. MLlib's squared-error
+boosting fits each tree to twice the residual and gives the first tree full
+weight, so each later tree moves the fit by twice the rate times the residual.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ def build_pipeline(cfg: ForecastConfig = DEFAULT_CONFIG, features: tuple[str, ..
             weightCol="weight",
             predictionCol="prediction",
             maxIter=cfg.trees,
-            stepSize=cfg.learning_rate / 2.0,
+            stepSize=cfg.learning_rate,
             maxDepth=cfg.max_depth,
             minInstancesPerNode=cfg.min_rows_per_leaf,
             maxBins=cfg.max_bins,
