@@ -4,6 +4,9 @@ from panelcast.functions.columns import (
     EARTH_RADIUS_KM,
     clamp_to_band,
     contains_class,
+    finite,
+    plain_decimal_double,
+    plain_decimal_exact,
     forecast_id,
     haversine_km,
     parse_price,
@@ -17,6 +20,9 @@ __all__ = [
     "EARTH_RADIUS_KM",
     "clamp_to_band",
     "contains_class",
+    "finite",
+    "plain_decimal_double",
+    "plain_decimal_exact",
     "forecast_id",
     "haversine_km",
     "parse_price",

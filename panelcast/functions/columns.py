@@ -44,17 +44,28 @@ def week_start(c: Column | str) -> Column:
     return F.trunc(F.to_date(_col(c)), "week")
 
 
+def plain_decimal_double(text: Column) -> Column:
+    """Already-trimmed price text to DOUBLE when it is a plain decimal (may be infinite)."""
+    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
+
+
+def finite(value: Column) -> Column:
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
 def parse_price(c: Column | str) -> Column:
     """Price text to DOUBLE: the trimmed text must be a finite plain decimal, else null."""
-    text = strip_space(c)
-    value = F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    return finite(plain_decimal_double(strip_space(c)))
+
+
+def plain_decimal_exact(text: Column) -> Column:
+    """Already-trimmed price text as an exact DECIMAL(38, 18); null when unusable or out of range."""
+    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(PRICE_DECIMAL))
 
 
 def price_decimal(c: Column | str) -> Column:
     """The same price as an exact DECIMAL(38, 18); null when unusable or out of that range."""
-    text = strip_space(c)
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(PRICE_DECIMAL))
+    return plain_decimal_exact(strip_space(c))
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

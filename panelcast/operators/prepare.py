@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_CONFIG, ForecastConfig
-from panelcast.functions import contains_class, parse_price, price_decimal, strip_space, week_start
+from panelcast.functions import contains_class, finite, strip_space, week_start
+from panelcast.functions.columns import PLAIN_DECIMAL, PRICE_DECIMAL
 
 
 def listed(df: DataFrame, counties: DataFrame, key: str = "county") -> DataFrame:
@@ -29,14 +30,30 @@ def clean_feed(raw: DataFrame, counties: DataFrame, cfg: ForecastConfig = DEFAUL
     price_dec DECIMAL, plus any ``keep`` columns.
     """
     used = raw.where(contains_class("commodity_class", cfg.class_text) & F.col("obs_date").isNotNull())
-    cleaned = used.select(
+    # Trim each text once; the parsed forms below reuse the trimmed column
+    # (an expensive expression used twice is not inlined back by the optimizer).
+    staged = used.select(
         *[F.col(c) for c in keep],
         strip_space("county").alias("county"),
         F.to_date("obs_date").alias("obs_date"),
-        week_start("obs_date").alias("week_start"),
         F.col("wholesale").alias("raw_price"),
-        parse_price("wholesale").alias("price"),
-        price_decimal("wholesale").alias("price_dec"),
+        strip_space("wholesale").alias("_text"),
+    )
+    matched = staged.withColumn("_plain", F.col("_text").rlike(PLAIN_DECIMAL))
+    parsed = matched.select(
+        *[F.col(c) for c in keep],
+        "county",
+        "obs_date",
+        week_start("obs_date").alias("week_start"),
+        "raw_price",
+        F.when(F.col("_plain"), F.col("_text").try_cast("double")).alias("_value"),
+        F.when(F.col("_plain"), F.col("_text").try_cast(PRICE_DECIMAL)).alias("price_dec"),
+    )
+    cleaned = parsed.select(
+        *[F.col(c) for c in keep],
+        "county", "obs_date", "week_start", "raw_price",
+        finite(F.col("_value")).alias("price"),
+        "price_dec",
     )
     return listed(cleaned, counties)
 

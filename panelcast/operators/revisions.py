@@ -41,10 +41,13 @@ def merge_panels(incoming: DataFrame, stored: DataFrame | None = None) -> DataFr
         stacked = stored.select(
             "county", "week_start", "price", F.col("source").cast("int"), F.lit(0).alias("fresh")
         ).unionByName(stacked)
-    winner = F.max(F.struct("source", "fresh", "price")).alias("w")
-    return stacked.groupBy("county", "week_start").agg(winner).select(
-        "county", "week_start", F.col("w.price").alias("price"), F.col("w.source").alias("source")
+    # One integer rank orders source first, then fresh over stored; max_by keeps
+    # the winner's price even when it is null, and plans as a hash aggregate.
+    rank = F.col("source").cast("bigint") * 2 + F.col("fresh")
+    merged = stacked.groupBy("county", "week_start").agg(
+        F.max_by("price", rank).alias("price"), F.max(rank).alias("_rank")
     )
+    return merged.select("county", "week_start", "price", (F.col("_rank") / 2).cast("int").alias("source"))
 
 
 def as_delivery(panel: DataFrame, delivery: int = 0) -> DataFrame:
