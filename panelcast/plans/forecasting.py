@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_CONFIG, ForecastConfig
@@ -145,3 +145,51 @@ def forecast_as_of_date(
 def forecast_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model-free forecast replayed as of 2025-06-30 for the two following weeks, against later prices."""
     return forecast_as_of_date(PanelRun.open(spark, data_dir), dt.date(2025, 6, 30))
+
+
+def backtest_rows(merged: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One-week-ahead replay of the naive forecast from every row of each region's merged history.
+
+    Each row is taken as the last one known: its row number is the history
+    length, its price the last price and the price two rows back the
+    third-latest, exactly as the naive job would see them on that date. The
+    actual is the next row's price when that row is the following Monday.
+    One window pass per region; no loop over replay dates.
+    """
+    w = Window.partitionBy("county").orderBy("week_start")
+    p = merged.select(
+        "county",
+        "week_start",
+        "price",
+        F.row_number().over(w).alias("n"),
+        F.lag("price", cfg.momentum_rows - 1).over(w).alias("third"),
+        F.lead("week_start").over(w).alias("next_week"),
+        F.lead("price").over(w).alias("next_price"),
+    )
+    mom = F.when(F.col("n") >= cfg.momentum_rows, F.col("price") - F.col("third")).otherwise(F.lit(0.0))
+    value = clamp_to_band(fc.naive(F.col("price"), mom, cfg), F.col("price"), cfg.band)
+    actual = F.when(F.col("next_week") == F.date_add("week_start", 7), F.col("next_price"))
+    return p.select(
+        "county",
+        F.date_add("week_start", 7).alias("target_week"),
+        fc.with_fallback(F.col("n"), value, cfg).alias("forecast"),
+        F.col("price").alias("last"),
+        actual.alias("actual"),
+    ).where(F.col("actual").isNotNull())
+
+
+def naive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the naive momentum forecast, replayed one week ahead from every week, beside the last-price forecast.
+
+    One row per region with at least one scored week and one overall row (county null).
+    """
+    rows = backtest_rows(PanelRun.open(spark, data_dir).merged)
+    e = F.col("forecast") - F.col("actual")
+    e_last = F.col("last") - F.col("actual")
+    mae, rmse = F.avg(F.abs(e)), F.sqrt(F.avg(e * e))
+    return rows.groupingSets([["county"], []], "county").agg(
+        F.count(F.lit(1)).alias("n"),
+        mae.alias("naive_mae"),
+        (mae * 0.5 + rmse * 0.5).alias("naive_score"),
+        F.avg(F.abs(e_last)).alias("last_price_mae"),
+    )

@@ -56,6 +56,7 @@ QUERY_STAGES = {
     "baseline_hybrid_forecast": "baseline_hybrid",
     "baseline_score": "baseline_score",
     "forecast_as_of": "forecast_as_of",
+    "naive_backtest": "naive_backtest",
 }
 
 

@@ -9,7 +9,7 @@ from panelcast.config import ForecastConfig
 from panelcast.operators import fill, geo, grid, metrics, prepare, recent, revisions
 from panelcast.operators import features as feat
 from panelcast.operators import forecast as fc
-from panelcast.plans.forecasting import naive_forecasts
+from panelcast.plans.forecasting import backtest_rows, naive_forecasts
 
 MON = dt.date(2024, 1, 1)
 
@@ -209,3 +209,14 @@ def test_nearest_neighbor_tie_and_single_point(spark):
     got = {r.county: r.neighbor for r in geo.nearest_neighbor(df).collect()}
     assert got["M"] == "A"
     assert geo.nearest_neighbor(df.where("county = 'M'")).count() == 0
+
+
+def test_backtest_replays_each_week_as_the_last_known(spark):
+    p = spark.createDataFrame(
+        [("A", week(0), 10.0), ("A", week(1), 20.0), ("A", week(2), 40.0), ("A", week(4), 50.0)],
+        "county string, week_start date, price double",
+    )
+    rows = sorted(tuple(r) for r in backtest_rows(p).collect())
+    # Week 0 has one row of history (default price); week 1 has two (no momentum);
+    # week 2's next row is two weeks later, so it has no one-week-ahead actual.
+    assert rows == [("A", week(1), 40.0, 10.0, 20.0), ("A", week(2), 20.0, 20.0, 40.0)]
