@@ -48,6 +48,18 @@ def fill_gaps(df: DataFrame, value: str = "aux_price", key: str = "county", orde
     return out.withColumn(value, filled).drop("_prev", "_next")
 
 
+def forward_fill(df: DataFrame, value: str = "aux_price", key: str = "county", order: str = "week_start") -> DataFrame:
+    """Carry the last non-null value forward into later nulls."""
+    w = Window.partitionBy(key).orderBy(F.col(order).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumn(value, F.last(value, ignorenulls=True).over(w))
+
+
+def backward_fill(df: DataFrame, value: str = "aux_price", key: str = "county", order: str = "week_start") -> DataFrame:
+    """Carry the first non-null value backward into earlier nulls; an all-null series stays null."""
+    w = Window.partitionBy(key).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumn(value, F.last(value, ignorenulls=True).over(w))
+
+
 def edge_fill(df: DataFrame, value: str = "aux_price", key: str = "county", order: str = "week_start") -> DataFrame:
     """Carry the last non-null value into trailing nulls and the first into leading nulls."""
     out = _neighbours(df, value, key, order)

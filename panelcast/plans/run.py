@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_CONFIG, ForecastConfig
 from panelcast.operators import features as feat
-from panelcast.operators import fill, forecast, geo, grid, prepare, recent, revisions
+from panelcast.operators import forecast, geo, grid, impute, prepare, recent, revisions
 from panelcast.sources import PanelInputs, TableStore
 
 
@@ -69,6 +69,15 @@ class PanelRun:
         clean = prepare.clean_feed(self.inputs.ministry, self.counties, self.cfg)
         return self.store.write(prepare.weekly_mean(clean), "aux_panel")
 
+    @cached_property
+    def neighbors(self) -> DataFrame:
+        points = geo.located_candidates(self.inputs.locations, self.counties)
+        return self.store.write(geo.nearest_neighbor(points), "nearest_neighbor")
+
+    @cached_property
+    def imputation(self) -> impute.AuxImputation:
+        return impute.impute_aux(self.aux_panel, self.counties, self.neighbors, self.cfg)
+
     @cached_property
     def grid(self) -> DataFrame:
         return grid.week_grid(self.counties, self.cfg)
@@ -82,24 +91,19 @@ class PanelRun:
     def coverage(self) -> DataFrame:
         return grid.coverage(self.dense, self.cfg)
 
-    @cached_property
-    def neighbors(self) -> DataFrame:
-        points = geo.located_candidates(self.inputs.locations, self.counties)
-        return self.store.write(geo.nearest_neighbor(points), "nearest_neighbor")
-
     def ratios(self, approximate: bool = False) -> DataFrame:
-        return geo.neighbor_ratio(self.dense, self.neighbors, self.cfg, approximate=approximate)
+        if not approximate:
+            return self.imputation.ratios
+        return geo.neighbor_ratio(self.dense, self.neighbors, self.cfg, approximate=True)
 
-    @cached_property
+    @property
     def neighbor_filled(self) -> DataFrame:
-        return geo.neighbor_fill(self.dense, self.coverage, self.ratios())
+        return self.imputation.filled
 
     @cached_property
     def aux_dense(self) -> DataFrame:
         """Gap-free auxiliary panel (county, week_start, aux_price, aux_smooth), stored."""
-        filled = fill.fill_gaps(self.neighbor_filled.select("county", "week_start", "aux_price"))
-        smooth = fill.trailing_mean(filled, weeks=self.cfg.smooth_weeks)
-        return self.store.write(smooth.select("county", "week_start", "aux_price", "aux_smooth"), "aux_dense")
+        return self.store.write(self.imputation.result, "aux_dense")
 
     # ---- features ----------------------------------------------------
     @cached_property
