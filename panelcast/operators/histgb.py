@@ -12,11 +12,12 @@ A closer match to the reference estimator than MLlib's boosted trees:
   ``min_rows_per_leaf`` rows per child; leaves are ``−rate·G/(H+λ)``;
 * the region indicator is one feature per region, split one-versus-rest.
 
-Trees grow level by level to ``max_depth``. Per level one grouped
+Trees grow level by level to ``max_depth``. Per level above the last one grouped
 aggregation builds (node, feature, bin) histograms of summed gradients,
 hessians and row counts; only these histograms, bounded by nodes × features ×
 bins and nodes × regions, reach the driver, which picks the splits. Rows then
-move to their child nodes through a column expression, with no shuffle.
+move to their child nodes through a column expression, with no shuffle. Leaves
+at the depth limit take their sums from the parent's histogram, with no pass of their own.
 Predictions are refreshed after every tree and checkpointed every few trees,
 so lineage stays short.
 """
@@ -45,6 +46,8 @@ class Split:
     missing_left: bool
     gain: float
     rows: int
+    left: tuple[float, float, int] = (0.0, 0.0, 0)
+    right: tuple[float, float, int] = (0.0, 0.0, 0)
 
 
 @dataclass
@@ -138,7 +141,9 @@ def _best_numeric(hist: np.ndarray, edges: np.ndarray, tot: tuple[float, float,
         i = int(np.argmax(gain))
         if np.isfinite(gain[i]) and gain[i] > 0 and (best is None or gain[i] > best[0]):
             left_missing = miss_left if miss_left is not None else bool(cn[i] >= n_all - mn - cn[i])
-            best = (float(gain[i]), float(edges[i]), left_missing)
+            left = (float(lg[i]), float(lh[i]), int(ln[i]))
+            right = (float(rg[i]), float(rh[i]), int(rn[i]))
+            best = (float(gain[i]), float(edges[i]), left_missing, left, right)
     return best
 
 
@@ -190,13 +195,13 @@ class HistogramBoosting:
         keys.append(F.struct(F.lit(n_num).alias("f"), F.lit(None).cast("int").alias("bin"), F.col(self.category).alias("cat")))
         tree = Tree()
         level_nodes = [1]
-        for depth in range(cfg.max_depth + 1):
-            if depth < cfg.max_depth:
-                long = rows.select("_node", "_g", "_h", F.explode(F.array(*keys)).alias("_k"))
-                hist = long.groupBy("_node", "_k.f", "_k.bin", "_k.cat").agg(F.sum("_g"), F.sum("_h"), F.count(F.lit(1))).collect()
-            else:
-                hist = [(r[0], n_num, None, None, r[1], r[2], r[3]) for r in
-                        rows.groupBy("_node").agg(F.sum("_g"), F.sum("_h"), F.count(F.lit(1))).collect()]
+
+        def leaf(g_sum: float, h_sum: float) -> float:
+            return -cfg.learning_rate * g_sum / (h_sum + lam)
+
+        for depth in range(cfg.max_depth):
+            long = rows.select("_node", "_g", "_h", F.explode(F.array(*keys)).alias("_k"))
+            hist = long.groupBy("_node", "_k.f", "_k.bin", "_k.cat").agg(F.sum("_g"), F.sum("_h"), F.count(F.lit(1))).collect()
             totals: dict[int, list[float]] = {}
             by_node: dict[int, list] = {}
             for node, f, b, cat, sg, sh, sn in hist:
@@ -207,19 +212,23 @@ class HistogramBoosting:
                     t[1] += sh
                     t[2] += sn
             level = Tree()
-            if depth < cfg.max_depth:
-                for node in level_nodes:
-                    if node in totals:
-                        split = self._best_split(node, totals[node], by_node[node], edges, lam)
-                        if split is not None:
-                            level.splits[node] = split
             for node in level_nodes:
-                if node in totals and node not in level.splits:
-                    gs, hs, _ = totals[node]
-                    tree.leaves[node] = -cfg.learning_rate * gs / (hs + lam)
+                if node not in totals:
+                    continue
+                split = self._best_split(node, totals[node], by_node[node], edges, lam)
+                if split is None:
+                    tree.leaves[node] = leaf(totals[node][0], totals[node][1])
+                else:
+                    level.splits[node] = split
             tree.splits.update(level.splits)
             if not level.splits:
                 break
+            if depth == cfg.max_depth - 1:
+                # Children at the depth limit are leaves; their sums are the split's sides.
+                for n, s in level.splits.items():
+                    tree.leaves[2 * n] = leaf(s.left[0], s.left[1])
+                    tree.leaves[2 * n + 1] = leaf(s.right[0], s.right[1])
+                break
             rows = rows.withColumn("_node", _route(level, F.col("_node")))
             level_nodes = [c for n in level.splits for c in (2 * n, 2 * n + 1)]
         return tree
@@ -238,7 +247,7 @@ class HistogramBoosting:
         for i, f in enumerate(self.features):
             found = _best_numeric(arrays[i], edges[f], tuple(tot), lam, cfg.min_rows_per_leaf)
             if found and (best is None or found[0] > best.gain):
-                best = Split(node, f, "num", found[1], None, found[2], found[0], int(tot[2]))
+                best = Split(node, f, "num", found[1], None, found[2], found[0], int(tot[2]), found[3], found[4])
         g_all, h_all, n_all = tot
         base = g_all * g_all / (h_all + lam)
         for key, sg, sh, sn in sorted(cats):
@@ -247,5 +256,5 @@ class HistogramBoosting:
                 continue
             gain = lg * lg / (lh + lam) + sg * sg / (sh + lam) - base
             if gain > 0 and (best is None or gain > best.gain):
-                best = Split(node, self.category, "cat", None, key, True, float(gain), int(n_all))
+                best = Split(node, self.category, "cat", None, key, True, float(gain), int(n_all), (lg, lh, ln), (sg, sh, sn))
         return best

@@ -220,3 +220,12 @@ def test_backtest_replays_each_week_as_the_last_known(spark):
     # Week 0 has one row of history (default price); week 1 has two (no momentum);
     # week 2's next row is two weeks later, so it has no one-week-ahead actual.
     assert rows == [("A", week(1), 40.0, 10.0, 20.0), ("A", week(2), 20.0, 20.0, 40.0)]
+
+
+def test_forward_and_backward_fill(spark):
+    d = dense_df(spark, {"A": [None, 10.0, None, 16.0, None], "E": [None, None]})
+    fwd = {(r.county, r.week_start): r.aux_price for r in fill.forward_fill(d).collect()}
+    bwd = {(r.county, r.week_start): r.aux_price for r in fill.backward_fill(d).collect()}
+    assert [fwd[("A", week(i))] for i in range(5)] == [None, 10.0, 10.0, 16.0, 16.0]
+    assert [bwd[("A", week(i))] for i in range(5)] == [10.0, 10.0, 16.0, 16.0, None]
+    assert fwd[("E", week(1))] is None and bwd[("E", week(0))] is None
