@@ -1,6 +1,6 @@
 """Histogram gradient boosting on Spark aggregations.
 
-A closer match to the reference estimator than MLlib's boosted trees:
+Boosted trees with the histogram learner's details that MLlib's trees lack:
 
 * the ensemble starts at the weighted mean of the label, and every tree is
   shrunk by the learning rate;

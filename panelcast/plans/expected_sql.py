@@ -1,7 +1,7 @@
-"""Reference SQL of the deterministic queries, in DuckDB's dialect.
+"""Expected results of the deterministic queries as SQL, in DuckDB's dialect.
 
 Each file in ``sql/`` computes one stage and names the stages it reads in a
-``-- needs:`` header line. ``reference_sql`` chains a stage and everything it
+``-- needs:`` header line. ``expected_sql`` chains a stage and everything it
 needs into one ``WITH`` statement over the input tables (registered as views
 under their table names). The tests run these statements beside the Spark
 queries as an independent statement of what each query returns.
@@ -89,5 +89,5 @@ def stage_sql(stage: str) -> str:
     return f"WITH {ctes}\nSELECT * FROM {stage}"
 
 
-def reference_sql(query: str) -> str:
+def expected_sql(query: str) -> str:
     return stage_sql(QUERY_STAGES[query])
