@@ -10,10 +10,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Leading or trailing white space of any kind: with (?U), \s is Unicode
-# White_Space (blanks, tabs, newlines, no-break and ideographic spaces, ...);
-# the information separators U+001C to U+001F are added explicitly.
-EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
+# Characters stripped from both ends of region names and price texts: the
+# Unicode White_Space set (U+0009 to U+000D, space, U+0085 next line, U+00A0
+# no-break space, U+1680, U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F,
+# U+3000 ideographic space) plus the information separators U+001C to U+001F.
+WHITE_SPACE = "".join(
+    chr(c)
+    for c in (
+        *range(0x09, 0x0E),
+        *range(0x1C, 0x20),
+        0x20,
+        0x85,
+        0xA0,
+        0x1680,
+        *range(0x2000, 0x200B),
+        0x2028,
+        0x2029,
+        0x202F,
+        0x205F,
+        0x3000,
+    )
+)
 
 # A plain decimal number: optional sign, digits with an optional point (at
 # least one digit), optional exponent. Anything else is not a price.
@@ -30,8 +47,11 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove leading and trailing white space; inner text and case are kept, null stays null."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    """Remove leading and trailing white space; inner text and case are kept, null stays null.
+
+    A character-set trim, not a regular expression, so it is cheap per row.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def contains_class(c: Column | str, text: str) -> Column:
