@@ -7,6 +7,13 @@ region indexer in ascending name order and a one-hot encoder that keeps every
 region; the feature assembler; and a weighted gradient-boosted regressor.
 The whole pipeline is stored and reloaded, so scoring needs only raw features.
 
+Region encoding is chosen from the number of regions: up to
+``MAX_INDICATOR_REGIONS`` it is one 0/1 indicator per region; beyond that the
+region enters as one categorical feature. MLlib trees keep every row's binned
+features densely, so a region-wide indicator vector would make each training
+row as wide as the region count; the categorical form keeps rows narrow and
+lets each split group regions by their mean target.
+
 The configured learning rate is MLlib's ``stepSize``. MLlib's squared-error
 boosting fits each tree to twice the residual and gives the first tree full
 weight, so each later tree moves the fit by twice the rate times the residual.
@@ -23,6 +30,9 @@ from pyspark.sql import functions as F
 from panelcast.config import DEFAULT_CONFIG, ForecastConfig
 from panelcast.operators.features import FEATURE_COLUMNS
 
+# Largest region count encoded as one indicator per region.
+MAX_INDICATOR_REGIONS = 1000
+
 # Stand-ins for a missing feature value, far outside any price.
 MISSING_LOW = -1.0e12
 MISSING_HIGH = 1.0e12
@@ -42,12 +52,23 @@ def region_indexer(panel: DataFrame) -> StringIndexerModel:
     return indexer.fit(panel.select("county").distinct())
 
 
-def build_pipeline(cfg: ForecastConfig = DEFAULT_CONFIG, features: tuple[str, ...] = FEATURE_COLUMNS) -> list:
+def build_pipeline(
+    cfg: ForecastConfig = DEFAULT_CONFIG, features: tuple[str, ...] = FEATURE_COLUMNS, regions: int = 0
+) -> list:
+    """Stages after the region indexer; ``regions`` is the indexer's label count."""
     encoded = [f"{f}__{side}" for f in features for side in ("lo", "hi")]
-    return [
-        SQLTransformer(statement=_encode_missing_sql(features)),
-        OneHotEncoder(inputCol="county_idx", outputCol="county_vec", dropLast=False, handleInvalid="keep"),
-        VectorAssembler(inputCols=[*encoded, "county_vec"], outputCol="features"),
+    stages: list = [SQLTransformer(statement=_encode_missing_sql(features))]
+    max_bins = cfg.max_bins
+    if regions <= MAX_INDICATOR_REGIONS:
+        stages.append(OneHotEncoder(inputCol="county_idx", outputCol="county_vec", dropLast=False, handleInvalid="keep"))
+        region_input = "county_vec"
+    else:
+        # The indexer's nominal metadata marks county_idx as categorical for the trees;
+        # bins must cover every region plus the slot for an unseen one.
+        region_input = "county_idx"
+        max_bins = max(max_bins, regions + 1)
+    stages.append(VectorAssembler(inputCols=[*encoded, region_input], outputCol="features"))
+    stages.append(
         GBTRegressor(
             featuresCol="features",
             labelCol="price",
@@ -57,21 +78,21 @@ def build_pipeline(cfg: ForecastConfig = DEFAULT_CONFIG, features: tuple[str, ..
             stepSize=cfg.learning_rate,
             maxDepth=cfg.max_depth,
             minInstancesPerNode=cfg.min_rows_per_leaf,
-            maxBins=cfg.max_bins,
+            maxBins=max_bins,
             subsamplingRate=1.0,
             featureSubsetStrategy="all",
             lossType="squared",
             seed=cfg.seed,
-        ),
-    ]
+        )
+    )
+    return stages
 
 
 def fit_model(train: DataFrame, panel: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG) -> PipelineModel:
-    """Fit once on the training rows (county, features, price, weight); indicators cover every panel region."""
+    """Fit once on the training rows (county, features, price, weight); the encoding covers every panel region."""
     indexer = region_indexer(panel)
-    stages = build_pipeline(cfg)
-    fitted = Pipeline(stages=[indexer, *stages]).fit(train)
-    return fitted
+    stages = build_pipeline(cfg, regions=len(indexer.labelsArray[0]))
+    return Pipeline(stages=[indexer, *stages]).fit(train)
 
 
 def save_model(model: PipelineModel, path: str) -> PipelineModel:

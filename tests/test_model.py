@@ -94,3 +94,14 @@ def test_model_validation_scores_every_valid_row_and_learns(spark, mid_dir):
     assert v.where(F.isnan("prediction") | F.col("prediction").isNull()).count() == 0
     train_mean = run.split_rows("train").select(F.avg("price")).first()[0]
     assert mae(v) < 0.5 * mae(valid.withColumn("prediction", F.lit(train_mean)))
+
+
+def test_gbt_with_region_as_one_categorical_feature(spark, monkeypatch):
+    monkeypatch.setattr(mdl, "MAX_INDICATOR_REGIONS", 0)
+    data = synthetic(spark)
+    train, test = data.where("week_start < '2024-09-01'"), data.where("week_start >= '2024-09-01'")
+    model = mdl.fit_model(train, data, SMALL)
+    assert "OneHotEncoder" not in [type(s).__name__ for s in model.stages]
+    scored = mdl.predict(model, test, ("county", "week_start", "price"))
+    mean = train.select(F.avg("price")).first()[0]
+    assert mae(scored) < 0.5 * mae(test.withColumn("prediction", F.lit(mean)))
