@@ -12,10 +12,11 @@ Boosted trees with the histogram learner's details that MLlib's trees lack:
   ``min_rows_per_leaf`` rows per child; leaves are ``−rate·G/(H+λ)``;
 * the region indicator is one feature per region, split one-versus-rest.
 
-Trees grow level by level to ``max_depth``. Per level above the last one grouped
-aggregation builds (node, feature, bin) histograms of summed gradients,
-hessians and row counts; only these histograms, bounded by nodes × features ×
-bins and nodes × regions, reach the driver, which picks the splits. Rows then
+Trees grow level by level to ``max_depth``. Per level above the last, one
+action builds (node, feature, bin) histograms of summed gradients, hessians
+and row counts, and finds each node's best region split inside Spark; only the
+histograms (bounded by nodes × features × bins) and one region candidate per
+node reach the driver, which picks the splits. Rows then
 move to their child nodes through a column expression, with no shuffle. Leaves
 at the depth limit take their sums from the parent's histogram, with no pass of their own.
 Predictions are refreshed after every tree and checkpointed every few trees,
@@ -34,6 +35,10 @@ from pyspark.sql import functions as F
 from panelcast.config import DEFAULT_CONFIG, ForecastConfig
 
 _CHECKPOINT_EVERY = 10
+# Up to this many regions, per (node, region) sums go to the driver with the
+# numeric histograms in one aggregation; beyond it, each node's best region
+# split is selected inside Spark so only one candidate per node comes back.
+MAX_DRIVER_REGIONS = 10000
 
 
 @dataclass
@@ -173,8 +178,11 @@ class HistogramBoosting:
         ).transform(nan_filled)
         binned = binned.select(*cols, *[F.col(b).cast("int").alias(b) for b in binned_cols])
 
-        w = binned.agg(F.sum(F.col(label) * F.col(weight)), F.sum(weight)).first()
+        w = binned.agg(
+            F.sum(F.col(label) * F.col(weight)), F.sum(weight), F.count_distinct(self.category)
+        ).first()
         baseline = float(w[0] / w[1])
+        self._regions_in_spark = w[2] > MAX_DRIVER_REGIONS
         data = binned.withColumn("_pred", F.lit(baseline)).checkpoint(eager=True)
         trees: list[Tree] = []
         for t in range(cfg.trees):
@@ -189,10 +197,8 @@ class HistogramBoosting:
         g = (F.col("_pred") - F.col(label)) * F.col(weight)
         rows = data.select(F.lit(1).alias("_node"), g.alias("_g"), F.col(weight).alias("_h"), self.category, *binned_cols, *self.features)
         n_num = len(binned_cols)
-        # One long row per (feature, bin) and one for the region; a single grouped
-        # aggregation per level gives every histogram.
-        keys = [F.struct(F.lit(i).alias("f"), F.col(b).alias("bin"), F.lit(None).cast("string").alias("cat")) for i, b in enumerate(binned_cols)]
-        keys.append(F.struct(F.lit(n_num).alias("f"), F.lit(None).cast("int").alias("bin"), F.col(self.category).alias("cat")))
+        # One long row per (feature, bin); one grouped aggregation gives the numeric histograms.
+        keys = [F.struct(F.lit(i).alias("f"), F.col(b).alias("bin")) for i, b in enumerate(binned_cols)]
         tree = Tree()
         level_nodes = [1]
 
@@ -200,22 +206,18 @@ class HistogramBoosting:
             return -cfg.learning_rate * g_sum / (h_sum + lam)
 
         for depth in range(cfg.max_depth):
-            long = rows.select("_node", "_g", "_h", F.explode(F.array(*keys)).alias("_k"))
-            hist = long.groupBy("_node", "_k.f", "_k.bin", "_k.cat").agg(F.sum("_g"), F.sum("_h"), F.count(F.lit(1))).collect()
-            totals: dict[int, list[float]] = {}
+            if self._regions_in_spark:
+                hist, totals, regions = self._level_stats(rows, keys, n_num, lam)
+            else:
+                hist, totals, regions = self._level_stats_small(rows, keys, n_num, lam)
             by_node: dict[int, list] = {}
-            for node, f, b, cat, sg, sh, sn in hist:
-                by_node.setdefault(node, []).append((f, b, cat, sg, sh, sn))
-                if f == n_num:
-                    t = totals.setdefault(node, [0.0, 0.0, 0])
-                    t[0] += sg
-                    t[1] += sh
-                    t[2] += sn
+            for node, f, b, sg, sh, sn in hist:
+                by_node.setdefault(node, []).append((f, b, sg, sh, sn))
             level = Tree()
             for node in level_nodes:
                 if node not in totals:
                     continue
-                split = self._best_split(node, totals[node], by_node[node], edges, lam)
+                split = self._best_split(node, totals[node], by_node.get(node, []), regions.get(node), edges, lam)
                 if split is None:
                     tree.leaves[node] = leaf(totals[node][0], totals[node][1])
                 else:
@@ -233,28 +235,103 @@ class HistogramBoosting:
             level_nodes = [c for n in level.splits for c in (2 * n, 2 * n + 1)]
         return tree
 
-    def _best_split(self, node, tot, entries, edges, lam) -> Split | None:
+    def _level_stats_small(self, rows: DataFrame, keys, n_num: int, lam: float):
+        """One aggregation per level: numeric histograms and per (node, region) sums, all collected."""
         cfg = self.cfg
-        n_num = len(self.features)
-        arrays = {i: np.zeros((len(edges[f]) + 2, 3)) for i, f in enumerate(self.features)}
-        cats = []
-        for f, b, cat, sg, sh, sn in entries:
+        cat_key = F.struct(F.lit(n_num).alias("f"), F.lit(None).cast("int").alias("bin"), F.col(self.category).alias("cat"))
+        num_keys = [F.struct(k["f"].alias("f"), k["bin"].alias("bin"), F.lit(None).cast("string").alias("cat")) for k in keys]
+        long = rows.select("_node", "_g", "_h", F.explode(F.array(*num_keys, cat_key)).alias("_k"))
+        agg = long.groupBy("_node", "_k.f", "_k.bin", "_k.cat").agg(F.sum("_g"), F.sum("_h"), F.count(F.lit(1))).collect()
+        hist, totals, per_node = [], {}, {}
+        for node, f, b, cat, sg, sh, sn in agg:
             if f < n_num:
-                arrays[f][b] += (sg, sh, sn)
-            elif cat is not None:
-                cats.append((cat, sg, sh, sn))
+                hist.append((node, f, b, sg, sh, sn))
+                continue
+            t = totals.setdefault(node, [0.0, 0.0, 0])
+            t[0] += sg
+            t[1] += sh
+            t[2] += sn
+            if cat is not None:
+                per_node.setdefault(node, []).append((cat, sg, sh, sn))
+        regions = {}
+        for node, cands in per_node.items():
+            g_all, h_all, n_all = totals[node]
+            base = g_all * g_all / (h_all + lam)
+            best = None
+            for key, sg, sh, sn in sorted(cands):
+                lg, lh, ln = g_all - sg, h_all - sh, n_all - sn
+                if sn < cfg.min_rows_per_leaf or ln < cfg.min_rows_per_leaf or sh < 1e-3 or lh < 1e-3:
+                    continue
+                gain = lg * lg / (lh + lam) + sg * sg / (sh + lam) - base
+                if gain > 0 and (best is None or gain > best[4]):
+                    best = (key, sg, sh, sn, gain)
+            if best is not None:
+                regions[node] = best
+        return hist, totals, regions
+
+    def _level_stats(self, rows: DataFrame, keys, n_num: int, lam: float):
+        """One action per level: numeric histograms, node totals and each node's best region split.
+
+        The region side never reaches the driver per region: per (node, region)
+        sums are joined to the node totals, the one-versus-rest gain is computed
+        in Spark, and only the best region of each node is returned (highest
+        gain, then smallest name).
+        """
+        cfg = self.cfg
+        cat = self.category
+        long = rows.select("_node", "_g", "_h", F.explode(F.array(*keys)).alias("_k"))
+        numeric = long.groupBy("_node", F.col("_k.f").alias("f"), F.col("_k.bin").alias("bin")).agg(
+            F.sum("_g").alias("sg"), F.sum("_h").alias("sh"), F.count(F.lit(1)).alias("sn")
+        )
+        per_region = rows.groupBy("_node", cat).agg(
+            F.sum("_g").alias("sg"), F.sum("_h").alias("sh"), F.count(F.lit(1)).alias("sn")
+        )
+        node_totals = per_region.groupBy("_node").agg(
+            F.sum("sg").alias("G"), F.sum("sh").alias("H"), F.sum("sn").alias("N")
+        )
+        g, h, n = F.col("sg"), F.col("sh"), F.col("sn")
+        big_g, big_h, big_n = F.col("G"), F.col("H"), F.col("N")
+        gain = (big_g - g) ** 2 / (big_h - h + lam) + g * g / (h + lam) - big_g * big_g / (big_h + lam)
+        valid = (
+            F.col(cat).isNotNull()
+            & (n >= cfg.min_rows_per_leaf)
+            & (big_n - n >= cfg.min_rows_per_leaf)
+            & (h >= 1e-3)
+            & (big_h - h >= 1e-3)
+        )
+        scored = per_region.join(node_totals, "_node").where(valid).withColumn("gain", gain).where(F.col("gain") > 0)
+        best = scored.groupBy("_node").agg(
+            F.min_by(F.struct(F.col(cat).alias("cat"), "sg", "sh", "sn", "gain"), F.struct((-F.col("gain")).alias("ng"), F.col(cat))).alias("b")
+        )
+        tagged = (
+            numeric.select("_node", F.lit("num").alias("kind"), "f", "bin", F.lit(None).cast("string").alias("cat"), "sg", "sh", "sn", F.lit(None).cast("double").alias("gain"))
+            .unionByName(node_totals.select("_node", F.lit("total").alias("kind"), F.lit(None).cast("int").alias("f"), F.lit(None).cast("int").alias("bin"), F.lit(None).cast("string").alias("cat"), F.col("G").alias("sg"), F.col("H").alias("sh"), F.col("N").alias("sn"), F.lit(None).cast("double").alias("gain")))
+            .unionByName(best.select("_node", F.lit("region").alias("kind"), F.lit(None).cast("int").alias("f"), F.lit(None).cast("int").alias("bin"), "b.cat", "b.sg", "b.sh", "b.sn", "b.gain"))
+        )
+        hist, totals, regions = [], {}, {}
+        for r in tagged.collect():
+            if r["kind"] == "num":
+                hist.append((r["_node"], r["f"], r["bin"], r["sg"], r["sh"], r["sn"]))
+            elif r["kind"] == "total":
+                totals[r["_node"]] = [r["sg"], r["sh"], r["sn"]]
+            else:
+                regions[r["_node"]] = (r["cat"], r["sg"], r["sh"], r["sn"], r["gain"])
+        return hist, totals, regions
+
+    def _best_split(self, node, tot, entries, region, edges, lam) -> Split | None:
+        cfg = self.cfg
+        arrays = {i: np.zeros((len(edges[f]) + 2, 3)) for i, f in enumerate(self.features)}
+        for f, b, sg, sh, sn in entries:
+            arrays[f][b] += (sg, sh, sn)
         best: Split | None = None
         for i, f in enumerate(self.features):
             found = _best_numeric(arrays[i], edges[f], tuple(tot), lam, cfg.min_rows_per_leaf)
             if found and (best is None or found[0] > best.gain):
                 best = Split(node, f, "num", found[1], None, found[2], found[0], int(tot[2]), found[3], found[4])
-        g_all, h_all, n_all = tot
-        base = g_all * g_all / (h_all + lam)
-        for key, sg, sh, sn in sorted(cats):
-            lg, lh, ln = g_all - sg, h_all - sh, n_all - sn
-            if sn < cfg.min_rows_per_leaf or ln < cfg.min_rows_per_leaf or sh < 1e-3 or lh < 1e-3:
-                continue
-            gain = lg * lg / (lh + lam) + sg * sg / (sh + lam) - base
-            if gain > 0 and (best is None or gain > best.gain):
-                best = Split(node, self.category, "cat", None, key, True, float(gain), int(n_all), (lg, lh, ln), (sg, sh, sn))
+        if region is not None:
+            key, sg, sh, sn, gain = region
+            g_all, h_all, n_all = tot
+            if best is None or gain > best.gain:
+                left = (g_all - sg, h_all - sh, int(n_all - sn))
+                best = Split(node, self.category, "cat", None, key, True, float(gain), int(n_all), left, (sg, sh, int(sn)))
         return best

@@ -105,3 +105,17 @@ def test_gbt_with_region_as_one_categorical_feature(spark, monkeypatch):
     scored = mdl.predict(model, test, ("county", "week_start", "price"))
     mean = train.select(F.avg("price")).first()[0]
     assert mae(scored) < 0.5 * mae(test.withColumn("prediction", F.lit(mean)))
+
+
+@pytest.mark.parametrize("in_spark", [False, True])
+def test_histogram_boosting_splits_on_the_region_when_only_it_matters(spark, monkeypatch, in_spark):
+    from panelcast.operators import histgb
+
+    monkeypatch.setattr(histgb, "MAX_DRIVER_REGIONS", 0 if in_spark else 10000)
+    rows = [(r, 1.0, 10.0 if r == "B" else 20.0, 1.0) for r in ("A", "B", "C") for _ in range(30)]
+    df = spark.createDataFrame(rows, "county string, x double, price double, weight double")
+    cfg = dataclasses.replace(ForecastConfig(), trees=1, max_depth=1, learning_rate=1.0, l2=0.0, min_rows_per_leaf=5)
+    tree = HistogramBoosting(cfg, ("x",), "county").fit(df).trees[0]
+    split = tree.splits[1]
+    assert (split.kind, split.category) == ("cat", "B")
+    assert tree.leaves[3] == pytest.approx(10.0 - 50.0 / 3)
