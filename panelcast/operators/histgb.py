@@ -197,8 +197,15 @@ class HistogramBoosting:
         g = (F.col("_pred") - F.col(label)) * F.col(weight)
         rows = data.select(F.lit(1).alias("_node"), g.alias("_g"), F.col(weight).alias("_h"), self.category, *binned_cols, *self.features)
         n_num = len(binned_cols)
-        # One long row per (feature, bin); one grouped aggregation gives the numeric histograms.
+        # One long row per (feature, bin), plus one per region on the small path.
         keys = [F.struct(F.lit(i).alias("f"), F.col(b).alias("bin")) for i, b in enumerate(binned_cols)]
+        small_keys = [
+            F.struct(F.lit(i).alias("f"), F.col(b).alias("bin"), F.lit(None).cast("string").alias("cat"))
+            for i, b in enumerate(binned_cols)
+        ]
+        small_keys.append(
+            F.struct(F.lit(n_num).alias("f"), F.lit(None).cast("int").alias("bin"), F.col(self.category).alias("cat"))
+        )
         tree = Tree()
         level_nodes = [1]
 
@@ -209,7 +216,7 @@ class HistogramBoosting:
             if self._regions_in_spark:
                 hist, totals, regions = self._level_stats(rows, keys, n_num, lam)
             else:
-                hist, totals, regions = self._level_stats_small(rows, keys, n_num, lam)
+                hist, totals, regions = self._level_stats_small(rows, small_keys, n_num, lam)
             by_node: dict[int, list] = {}
             for node, f, b, sg, sh, sn in hist:
                 by_node.setdefault(node, []).append((f, b, sg, sh, sn))
@@ -238,9 +245,7 @@ class HistogramBoosting:
     def _level_stats_small(self, rows: DataFrame, keys, n_num: int, lam: float):
         """One aggregation per level: numeric histograms and per (node, region) sums, all collected."""
         cfg = self.cfg
-        cat_key = F.struct(F.lit(n_num).alias("f"), F.lit(None).cast("int").alias("bin"), F.col(self.category).alias("cat"))
-        num_keys = [F.struct(k["f"].alias("f"), k["bin"].alias("bin"), F.lit(None).cast("string").alias("cat")) for k in keys]
-        long = rows.select("_node", "_g", "_h", F.explode(F.array(*num_keys, cat_key)).alias("_k"))
+        long = rows.select("_node", "_g", "_h", F.explode(F.array(*keys)).alias("_k"))
         agg = long.groupBy("_node", "_k.f", "_k.bin", "_k.cat").agg(F.sum("_g"), F.sum("_h"), F.count(F.lit(1))).collect()
         hist, totals, per_node = [], {}, {}
         for node, f, b, cat, sg, sh, sn in agg:
