@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import fill
+from panelcast.operators import fill, prepare
 from panelcast.plans.run import PanelRun
 
 
@@ -71,3 +71,26 @@ def aux_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
 def aux_imputation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense, gap-free weekly auxiliary series per listed region with its trailing mean, stored."""
     return PanelRun.open(spark, data_dir).aux_dense
+
+
+def aux_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region-weeks whose auxiliary mean includes readings reported after the week closed.
+
+    A reading is late when ``reported_at`` is on or after the Monday that ends
+    its week. Per listed region and week with at least one late used reading:
+    used rows, late rows, the weekly mean of all readings (the panel's price),
+    the mean of the readings on time, and how far the late ones moved it.
+    """
+    run = PanelRun.open(spark, data_dir)
+    clean = prepare.clean_feed(run.inputs.ministry, run.counties, run.cfg, keep=("reported_at",))
+    closes = F.date_add("week_start", 7).cast("timestamp_ntz")
+    late = F.col("reported_at") >= closes
+    weekly = clean.withColumn("_late", late).groupBy("county", "week_start").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("_late").alias("late_rows"),
+        prepare.mean_price().alias("price"),
+        prepare.mean_price(F.when(~F.col("_late"), F.col("price")), F.when(~F.col("_late"), F.col("price_dec"))).alias(
+            "on_time_price"
+        ),
+    )
+    return weekly.where(F.col("late_rows") > 0).withColumn("shift", F.col("price") - F.col("on_time_price"))

@@ -57,6 +57,7 @@ QUERY_STAGES = {
     "baseline_score": "baseline_score",
     "forecast_as_of": "forecast_as_of",
     "naive_backtest": "naive_backtest",
+    "aux_late_readings": "aux_late_readings",
 }
 
 
