@@ -6,6 +6,7 @@ files arriving in chunks.
 """
 
 import uuid
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -92,3 +93,34 @@ def test_aux_stream_counts_late_rows(spark, small_dir, tmp_path):
     got = aux_weekly_mean_stream(spark, small_dir, source, store, ministry.schema)
     want = auxiliary.aux_panel_job(spark, small_dir)
     assert rows_of(got.select(*want.columns)) == rows_of(want)
+
+
+def test_naive_submission_csv_has_header_and_order(spark, small_dir):
+    from panelcast.plans.forecasting import naive_forecast_job
+    from panelcast.plans.run import PanelRun
+
+    captured = {}
+    original = PanelRun.open.__func__
+
+    def keep(cls, *args, **kwargs):
+        run = original(cls, *args, **kwargs)
+        captured["run"] = run
+        return run
+
+    PanelRun.open = classmethod(keep)
+    try:
+        rows = naive_forecast_job(spark, small_dir).collect()
+    finally:
+        PanelRun.open = classmethod(original)
+    run = captured["run"]
+    folder = Path(run.store.root.removeprefix("file:")) / "naive_submission"
+    written = []
+    for part in sorted(folder.glob("part-*.csv")):
+        lines = part.read_text().splitlines()
+        assert lines[0] == "ID,Target_RMSE,Target_MAE"
+        written += [line.split(",")[0] for line in lines[1:]]
+    order = run.counties.collect()
+    rank = {r.county: r.list_order for r in order}
+    by_id = {r.ID: (r.forecast_date, rank[r.county]) for r in rows}
+    assert sorted(written) == sorted(by_id)
+    assert written == sorted(written, key=lambda i: by_id[i])
