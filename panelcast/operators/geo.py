@@ -98,9 +98,15 @@ def nearest_neighbor(points: DataFrame) -> DataFrame:
     ).first()
     if stats is None or stats["n"] < 2:
         return found[0] if stats is not None and stats["n"] >= 1 else empty
-    # Initial cell side: a few points per cell over the occupied patch of the sphere.
+    # Initial cell side: a few points per cell over the occupied patch of the sphere,
+    # shrunk so that the densest cell also holds only a few (points lie on a surface,
+    # so a cell with k points is split by sqrt(k) per side). A dense cluster then
+    # resolves at fine levels and is never paired with itself wholesale.
     extents = sorted([stats["ex"], stats["ey"], stats["ez"]], reverse=True)
     side = max(2.0 * math.sqrt(max(extents[0] * extents[1], 1e-18) / stats["n"]), 1e-7)
+    densest = _with_cells(reps, side).groupBy("cx", "cy", "cz").count().agg(F.max("count")).first()[0]
+    if densest > 4:
+        side = max(side / math.sqrt(densest / 4.0), 1e-7)
 
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     while True:

@@ -183,10 +183,11 @@ def brute_nearest(points):
     return best
 
 
-@pytest.mark.parametrize("seed", [1, 7])
-def test_grid_nearest_neighbor_equals_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,cluster", [(1, 0), (7, 0), (3, 80)])
+def test_grid_nearest_neighbor_equals_brute_force(spark, seed, cluster):
     rng = random.Random(seed)
-    pts = []
+    # A dense cluster (a city holding many regions) sits beside the spread points.
+    pts = [(f"c{i:03d}", -1.29 + rng.uniform(0, 0.01), 36.82 + rng.uniform(0, 0.01)) for i in range(cluster)]
     for i in range(60):
         if i % 10 == 0 and pts:
             lat, lon = pts[rng.randrange(len(pts))][1:]  # shared coordinates: a distance-0 tie
