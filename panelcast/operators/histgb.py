@@ -13,14 +13,15 @@ Boosted trees with the histogram learner's details that MLlib's trees lack:
 * the region indicator is one feature per region, split one-versus-rest.
 
 Trees grow level by level to ``max_depth``. Per level above the last, one
-action builds (node, feature, bin) histograms of summed gradients, hessians
-and row counts, and finds each node's best region split inside Spark; only the
-histograms (bounded by nodes × features × bins) and one region candidate per
-node reach the driver, which picks the splits. Rows then
-move to their child nodes through a column expression, with no shuffle. Leaves
-at the depth limit take their sums from the parent's histogram, with no pass of their own.
-Predictions are refreshed after every tree and checkpointed every few trees,
-so lineage stays short.
+action builds (node, feature, bin) histograms of summed gradients, hessians and
+row counts, bounded by nodes × features × bins, and the driver picks the
+splits. Up to ``MAX_DRIVER_REGIONS`` regions the per (node, region) sums come
+back in the same aggregation; beyond it each node's best region split is chosen
+inside Spark, so one candidate per node reaches the driver. Rows then move to
+their child nodes through a column expression, with no shuffle. Leaves at the
+depth limit take their sums from the parent's histogram, with no pass of their
+own. Predictions are refreshed after every tree and checkpointed every few
+trees, so lineage stays short.
 """
 
 from __future__ import annotations
