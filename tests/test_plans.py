@@ -3,6 +3,7 @@ in the data path, and no window or exchange collapses the data onto one partitio
 
 import pytest
 
+from panelcast.operators import revisions
 from panelcast.plans import auxiliary, features, forecasting, target
 
 
@@ -26,3 +27,27 @@ def test_no_python_and_no_single_partition(spark, small_dir, query):
     p = plan(query(spark, small_dir))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "SinglePartition"):
         assert bad not in p, bad
+
+
+def test_merge_is_a_hash_aggregate(spark, small_dir):
+    p = plan(target.revision_merge_job(spark, small_dir))
+    merge_plan = plan(
+        revisions.merge_panels(
+            spark.createDataFrame([(1, "A", None, 1.0)], "delivery int, county string, week_start date, price double")
+        )
+    )
+    assert "SortAggregate" not in merge_plan and "HashAggregate" in merge_plan
+    assert "BatchEvalPython" not in p
+
+
+def test_aux_weekly_mean_aggregates_before_the_shuffle(spark, small_dir):
+    from panelcast.operators import prepare
+    from panelcast.sources import PanelInputs
+
+    inputs = PanelInputs.from_dir(spark, small_dir)
+    df = prepare.weekly_mean(prepare.clean_feed(inputs.ministry, inputs.counties))
+    df.collect()
+    p = plan(df)
+    scan = next(line for line in p.splitlines() if "ministry_prices" in line and "FileScan" in line)
+    assert "IsNotNull(obs_date)" in scan and "reported_at" not in scan and "market" not in scan.split("ReadSchema")[-1]
+    assert "partial_" in p
