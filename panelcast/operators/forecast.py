@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_CONFIG, ForecastConfig
 from panelcast.functions import clamp_to_band, forecast_id, round_half_even
 
-# The forecast dates travel to every region as a literal array; they are a
-# short calendar list, checked against this bound before they are collected.
-MAX_FORECAST_DATES = 1000
-
 
 def naive(last: Column, mom: Column, cfg: ForecastConfig = DEFAULT_CONFIG) -> Column:
     """last + damping·momentum."""
@@ -32,19 +26,14 @@ def with_fallback(n_rows: Column, value: Column, cfg: ForecastConfig = DEFAULT_C
     return F.when(F.coalesce(n_rows, F.lit(0)) < cfg.min_history, F.lit(cfg.fallback_price)).otherwise(value)
 
 
-def forecast_date_list(dates: DataFrame) -> list[dt.date]:
-    """The forecast dates, sorted; refused when the list is implausibly long for a literal."""
-    n = dates.count()
-    if n > MAX_FORECAST_DATES:
-        raise ValueError(f"{n} forecast dates exceed the bound of {MAX_FORECAST_DATES}")
-    return sorted(r[0] for r in dates.select("forecast_date").distinct().collect())
-
+def region_dates(counties: DataFrame, dates: DataFrame) -> DataFrame:
+    """(county, list_order, forecast_date): every listed region on every forecast date.
 
-def region_dates(counties: DataFrame, dates: list[dt.date]) -> DataFrame:
-    """(county, list_order, forecast_date): every listed region × every forecast date, narrow."""
-    return counties.select(
-        "county", "list_order", F.explode(F.array(*[F.lit(d) for d in dates])).alias("forecast_date")
-    )
+    The product of the two small tables is the set of forecasts asked for, so its size is
+    that of the result. Null dates are left out.
+    """
+    wanted = dates.select("forecast_date").where("forecast_date is not null").distinct()
+    return counties.select("county", "list_order").crossJoin(wanted)
 
 
 def submission_columns(df: DataFrame, value: str = "forecast", cfg: ForecastConfig = DEFAULT_CONFIG) -> list[Column]:

@@ -29,7 +29,7 @@ def clean_feed(raw: DataFrame, counties: DataFrame, cfg: ForecastConfig = DEFAUL
     Output: county (trimmed), obs_date DATE, week_start DATE, raw_price, price DOUBLE,
     price_dec DECIMAL, plus any ``keep`` columns.
     """
-    used = raw.where(contains_class("commodity_class", cfg.class_text) & F.col("obs_date").isNotNull())
+    used = raw.where(F.col("commodity_class").contains(cfg.class_text) & F.col("obs_date").isNotNull())
     # Trim each text once; the parsed forms below reuse the trimmed column
     # (an expensive expression used twice is not inlined back by the optimizer).
     staged = used.select(

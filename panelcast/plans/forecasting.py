@@ -63,14 +63,17 @@ def naive_forecasts(summary: DataFrame, region_dates: DataFrame, cfg: ForecastCo
     )
 
 
-def naive_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model-free next-week forecast per listed region and date, written as a headed CSV in date and list order."""
+def naive_forecast_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Model-free next-week forecast per listed region and date, written as a headed CSV in date and list order.
+
+    The CSV goes to ``output``, or into the run's own folder when no path is given.
+    """
     run = PanelRun.open(spark, data_dir)
     out = naive_forecasts(run.summary, run.region_dates, run.cfg)
-    submission = out.select(*fc.submission_columns(out, cfg=run.cfg), "list_order")
+    submission = run.store.write(out.select(*fc.submission_columns(out, cfg=run.cfg), "list_order"), "naive_rows")
     write_submission(
         submission.orderBy("forecast_date", "list_order").select("ID", "Target_RMSE", "Target_MAE"),
-        f"{run.store.root}/naive_submission",
+        output or f"{run.store.root}/naive_submission",
     )
     return submission.drop("list_order")
 
@@ -135,7 +138,7 @@ def forecast_as_of_date(
 ) -> DataFrame:
     """Naive forecast from history up to ``as_of`` only, beside the price later observed."""
     history = run.merged.where(F.col("week_start") <= F.lit(as_of))
-    dates = [as_of + dt.timedelta(days=d) for d in horizons_days]
+    dates = run.spark.createDataFrame([(as_of + dt.timedelta(days=d),) for d in horizons_days], "forecast_date date")
     out = naive_forecasts(recent.history_summary(history, run.cfg), fc.region_dates(run.counties, dates), run.cfg)
     actual = run.merged.select("county", F.col("week_start").alias("forecast_date"), F.col("price").alias("actual"))
     j = out.join(actual, ["county", "forecast_date"], "left")

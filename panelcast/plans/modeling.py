@@ -94,14 +94,18 @@ def model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select(forecast_id("county", "forecast_date").alias("ID"), "county", "forecast_date", "prediction")
 
 
-def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw feeds to the hybrid model-and-momentum forecast, written as a headed CSV submission."""
+def forecast_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Raw feeds to the hybrid model-and-momentum forecast, written as a headed CSV submission.
+
+    The CSV goes to ``output``, or into the run's own folder when no path is given.
+    """
     run = ModelRun.open(spark, data_dir)
     grid = run.forecast_grid.join(run.forecast_predictions.select("county", "forecast_date", "prediction"), ["county", "forecast_date"], "left")
     out = hybrid_forecasts(run, "prediction", run.bias, grid)
     submission = out.select(*fc.submission_columns(out, cfg=run.cfg), "list_order")
-    ordered = submission.orderBy("forecast_date", "list_order").select("ID", "Target_RMSE", "Target_MAE")
-    write_submission(ordered, f"{run.store.root}/submission")
+    stored = run.store.write(submission, "forecast_rows")
+    ordered = stored.orderBy("forecast_date", "list_order").select("ID", "Target_RMSE", "Target_MAE")
+    write_submission(ordered, output or f"{run.store.root}/submission")
     return ordered
 
 

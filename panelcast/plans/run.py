@@ -115,19 +115,15 @@ class PanelRun:
         return self.features.where(F.col("split") == split)
 
     # ---- forecasting -------------------------------------------------
-    @cached_property
-    def forecast_dates(self) -> list:
-        return forecast.forecast_date_list(self.inputs.dates)
-
     @cached_property
     def region_dates(self) -> DataFrame:
-        return forecast.region_dates(self.counties, self.forecast_dates)
+        return forecast.region_dates(self.counties, self.inputs.dates)
 
     @cached_property
     def forecast_grid(self) -> DataFrame:
         """Every listed region × forecast date with latest lags and the aux value of exactly that week."""
         state = recent.latest_state(self.summary, self.cfg)
-        aux_at = self.aux_dense.where(F.col("week_start").isin(self.forecast_dates)).select(
+        aux_at = self.aux_dense.select(
             "county", F.col("week_start").alias("forecast_date"), "aux_smooth", F.lit(True).alias("aux_present")
         )
         g = self.region_dates.join(state, "county", "left").join(aux_at, ["county", "forecast_date"], "left")

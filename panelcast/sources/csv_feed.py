@@ -36,6 +36,8 @@ def read_csv_feed(spark: SparkSession, path: str, header: dict[str, str] = CSV_H
         .option("multiLine", True)
         .option("escape", '"')
         .option("inferSchema", False)
+        # A file whose header differs from the first one's fails instead of being bound by position.
+        .option("enforceSchema", False)
         .csv(path)
     )
     missing = [h for h in header if h not in raw.columns]

@@ -7,7 +7,7 @@ row is read, so a malformed delivery fails fast with a clear message.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,24 +39,40 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return check_columns(df, name, REQUIRED_COLUMNS.get(name, ()))
 
 
-@dataclass
 class PanelInputs:
-    """The six input tables of a forecasting run."""
+    """The six input tables of a forecasting run, each opened when it is first used."""
 
-    market: DataFrame
-    revisions: DataFrame
-    ministry: DataFrame
-    locations: DataFrame
-    counties: DataFrame
-    dates: DataFrame
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.data_dir = data_dir
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "PanelInputs":
-        return cls(
-            market=read_table(spark, data_dir, "market_prices"),
-            revisions=read_table(spark, data_dir, "price_revisions"),
-            ministry=read_table(spark, data_dir, "ministry_prices"),
-            locations=read_table(spark, data_dir, "county_locations"),
-            counties=read_table(spark, data_dir, "target_counties"),
-            dates=read_table(spark, data_dir, "forecast_dates"),
-        )
+        return cls(spark, data_dir)
+
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
+
+    @cached_property
+    def market(self) -> DataFrame:
+        return self._read("market_prices")
+
+    @cached_property
+    def revisions(self) -> DataFrame:
+        return self._read("price_revisions")
+
+    @cached_property
+    def ministry(self) -> DataFrame:
+        return self._read("ministry_prices")
+
+    @cached_property
+    def locations(self) -> DataFrame:
+        return self._read("county_locations")
+
+    @cached_property
+    def counties(self) -> DataFrame:
+        return self._read("target_counties")
+
+    @cached_property
+    def dates(self) -> DataFrame:
+        return self._read("forecast_dates")

@@ -123,12 +123,11 @@ def forecast_refresh_stream(
     """
     inputs = PanelInputs.from_dir(spark, data_dir)
     panel_name, fc_name = "forecast_stream_panel", "forecast_stream"
-    dates = fc.forecast_date_list(inputs.dates)
     counties = inputs.counties.select("county", "list_order")
 
     def forecasts_for(panel: DataFrame, regions: DataFrame) -> DataFrame:
         summary = recent.history_summary(panel.join(regions, "county", "left_semi"), cfg)
-        out = naive_forecasts(summary, fc.region_dates(regions, dates), cfg)
+        out = naive_forecasts(summary, fc.region_dates(regions, inputs.dates), cfg)
         return out.select(*fc.submission_columns(out, cfg=cfg))
 
     _seed_merged(store, inputs, cfg, panel_name)

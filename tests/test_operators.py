@@ -143,7 +143,7 @@ def test_momentum_naive_and_fallback(spark):
     s = recent.history_summary(p)
     mom = {r.county: (r.n_rows, r.momentum) for r in recent.recent_momentum(s).collect()}
     assert mom == {"A": (3, 30.0), "B": (2, 0.0), "C": (1, 0.0), "N": (3, 20.0)}
-    dates = fc.region_dates(counties_df(spark, ["A", "B", "C", "D"]), [dt.date(2024, 12, 30)])
+    dates = fc.region_dates(counties_df(spark, ["A", "B", "C", "D"]), spark.createDataFrame([(dt.date(2024, 12, 30),)], "forecast_date date"))
     out = {r.county: r.forecast for r in naive_forecasts(s, dates).collect()}
     assert out == {"A": 44.0, "B": 20.0, "C": 40.0, "D": 40.0}
     state = {r.county: tuple(r)[1:] for r in recent.latest_state(s).collect()}

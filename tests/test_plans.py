@@ -51,3 +51,28 @@ def test_aux_weekly_mean_aggregates_before_the_shuffle(spark, small_dir):
     scan = next(line for line in p.splitlines() if "ministry_prices" in line and "FileScan" in line)
     assert "IsNotNull(obs_date)" in scan and "reported_at" not in scan and "market" not in scan.split("ReadSchema")[-1]
     assert "partial_" in p
+
+
+def test_label_filter_reaches_the_scan(spark, small_dir):
+    from panelcast.operators import prepare
+    from panelcast.sources import PanelInputs
+
+    inputs = PanelInputs.from_dir(spark, small_dir)
+    plan = prepare.clean_feed(inputs.market, inputs.counties)._jdf.queryExecution().executedPlan().toString()
+    assert "StringContains(commodity_class" in plan
+
+
+def test_target_panel_needs_only_its_own_tables(spark, small_dir, tmp_path):
+    from panelcast.plans import target
+
+    for name in ("market_prices", "target_counties"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert target.target_panel_job(spark, str(tmp_path)).count() == target.target_panel_job(spark, small_dir).count()
+
+
+def test_many_forecast_dates(spark):
+    from panelcast.operators import forecast
+
+    counties = spark.createDataFrame([("A", 1), ("B", 2)], "county string, list_order bigint")
+    dates = spark.range(1001).selectExpr("date_add(date'2025-01-06', cast(7 * id as int)) as forecast_date")
+    assert forecast.region_dates(counties, dates.union(dates)).count() == 2002

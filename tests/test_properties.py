@@ -65,7 +65,7 @@ def test_naive_forecasts_stay_in_the_band(spark, seed):
         F.col("county") != "R0"
     )
     counties = spark.createDataFrame([(f"R{i}", i) for i in range(13)], "county string, list_order bigint")
-    out = naive_forecasts(recent.history_summary(panel), fc.region_dates(counties, [dt.date(2025, 1, 6)])).collect()
+    out = naive_forecasts(recent.history_summary(panel), fc.region_dates(counties, spark.createDataFrame([(dt.date(2025, 1, 6),)], "forecast_date date"))).collect()
     for r in out:
         if r.n_rows < 2:
             assert r.forecast == 40.0

@@ -54,3 +54,13 @@ def test_absent_delivery_is_skipped_and_priority_is_list_place(spark, tmp_path):
     d2.write_text("Commodity_Classification,County,Date,WholeSale\nWhite_Maize,A,2024-12-30,2\n")
     _, deliveries = read_csv_deliveries(spark, str(base), [str(tmp_path / "absent.csv"), str(d2)])
     assert [(r.delivery, r.wholesale) for r in deliveries.collect()] == [(2, "2")]
+
+
+def test_csv_files_with_another_column_order_are_refused(spark, tmp_path):
+    from panelcast.sources.csv_feed import read_csv_feed
+
+    (tmp_path / "a.csv").write_text("County,Date,WholeSale,Commodity_Classification\nX,2024-01-01,40,Dry_White_Maize\n")
+    (tmp_path / "b.csv").write_text("Date,County,Commodity_Classification,WholeSale\n2024-01-01,Y,Dry_White_Maize,41\n")
+    assert read_csv_feed(spark, f"{tmp_path}/b.csv").first().county == "Y"
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_csv_feed(spark, str(tmp_path)).collect()
