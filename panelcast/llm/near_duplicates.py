@@ -155,8 +155,10 @@ def _pairs_apart(buckets: DataFrame, sets: DataFrame, store: Workspace, config:
     postings = store.put("postings", postings.join(repeated, "shingle"))
     frequent = postings.where(F.col("texts") > config.rare_texts).groupBy("id").agg(F.count("*").alias("frequent"))
 
-    a, b = _two_sides(store.put("bounds", buckets.join(frequent, "id")), "bucket")
-    by_bucket = a.join(b, "bucket").where((F.col("component_a") < F.col("component_b")) & _may_link(config, F.least("frequent_a", "frequent_b")))
+    shared = buckets.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
+    a, b = _two_sides(store.put("bounds", buckets.join(frequent, "id").join(shared, "id")), "bucket")
+    once = F.col("bucket") == F.array_min(F.array_intersect("buckets_a", "buckets_b"))
+    by_bucket = a.join(b, "bucket").where((F.col("component_a") < F.col("component_b")) & _may_link(config, F.least("frequent_a", "frequent_b")) & once)
     rare = postings.where(F.col("texts") <= config.rare_texts).join(frequent, "id", "left").select("shingle", "id", "n", "component", F.coalesce("frequent", F.lit(0)).alias("frequent"))
     a, b = _two_sides(rare, "shingle")
     common = a.join(b, "shingle").where("component_a < component_b").groupBy("id_a", "id_b", "n_a", "n_b").agg((F.count("*") + F.least(F.first("frequent_a"), F.first("frequent_b"))).alias("most"))
