@@ -143,6 +143,7 @@ def fertility_rules(docs: DataFrame, tokenizer_dir: str | None = None, config: F
     base_failed = (F.col("n_words") < config.min_words) | (100 * F.col("n_repeat_words") > config.max_repeated_percent * F.col("n_words"))
     quartiles = F.percentile_approx("chars_per_token", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10_000)
     bands = measures.where(~base_failed).groupBy("band").agg(quartiles.alias("q")).select("band", F.col("q")[1].alias("typical"), (F.col("q")[2] - F.col("q")[0]).alias("spread"))
+    bands = store.put("bands", bands)  # one row a language: read back, it is joined without moving the measures
     width = config.band_width * F.greatest("spread", F.lit(0.01)) * F.greatest(F.lit(1.0), F.sqrt(config.steady_words / F.col("n_words")))
     inside = (F.abs(F.col("chars_per_token") - F.col("typical")) <= width) & (F.col("byte_share") <= config.max_byte_share)
     judged = measures.join(bands, "band", "left")
