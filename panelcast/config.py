@@ -52,7 +52,6 @@ class ForecastConfig:
     min_rows_per_leaf: int = 15
     l2: float = 3.0
     max_bins: int = 255
-    seed: int = 42
 
 
 DEFAULT_CONFIG = ForecastConfig()

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators import features as feat
-from panelcast.operators import model as mdl
 from panelcast.plans.run import PanelRun
 
 
@@ -47,10 +46,12 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_indicator_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position of each region's indicator feature: merged-panel regions in ascending name order."""
-    run = PanelRun.open(spark, data_dir)
-    indexer = mdl.region_indexer(run.merged)
-    n = len(indexer.labelsArray[0])
-    regions = run.merged.select("county").distinct()
-    return indexer.transform(regions).select(
-        "county", F.col("county_idx").cast("int").alias("position"), F.lit(n).cast("int").alias("n_counties")
+    regions = PanelRun.open(spark, data_dir).merged.select("county", F.substring("county", 1, 3).alias("start")).distinct()
+    # Names are ranked among those with the same start, after all names with an earlier start.
+    starts = regions.groupBy("start").agg(F.count("*").alias("names"))
+    earlier = Window.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = starts.select("start", F.coalesce(F.sum("names").over(earlier), F.lit(0)).alias("offset"), F.sum("names").over(Window.partitionBy()).alias("n"))
+    rank = F.row_number().over(Window.partitionBy("start").orderBy("county"))
+    return regions.join(offsets, "start").select(
+        "county", (F.col("offset") + rank - 1).cast("int").alias("position"), F.col("n").cast("int").alias("n_counties")
     )

@@ -4,16 +4,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions import forecast_id
 from panelcast.operators import forecast as fc
-from panelcast.operators import metrics
-from panelcast.operators import model as mdl
-from panelcast.operators.features import FEATURE_COLUMNS
-from panelcast.operators.histgb import HistogramBoosting
+from panelcast.operators import boosting, metrics
 from panelcast.plans.forecasting import hybrid_forecasts
 from panelcast.plans.run import PanelRun
 from panelcast.sources import write_submission
@@ -23,17 +19,20 @@ class ModelRun(PanelRun):
     """A run that fits the model once on training rows and scores with the stored, reloaded copy."""
 
     @cached_property
-    def model(self) -> PipelineModel:
-        train = self.split_rows("train")
-        fitted = mdl.fit_model(train, self.merged, self.cfg)
-        return mdl.save_model(fitted, f"{self.store.root}/model")
+    def model_table(self) -> DataFrame:
+        """The fitted model, stored as one row per tree node."""
+        return self.store.write(boosting.fit(self.split_rows("train"), self.cfg).to_table(self.spark), "model")
+
+    @cached_property
+    def model(self) -> boosting.BoostedTrees:
+        return boosting.BoostedTrees.from_table(self.model_table)
 
     @cached_property
     def validation(self) -> DataFrame:
         """(county, week_start, price, lag_1, prediction) for every validation row."""
         rows = self.split_rows("valid")
         return self.store.write(
-            mdl.predict(self.model, rows, ("county", "week_start", "price", "lag_1")), "model_validation"
+            self.model.predict(rows, ("county", "week_start", "price", "lag_1")), "model_validation"
         )
 
     @cached_property
@@ -46,21 +45,15 @@ class ModelRun(PanelRun):
         """Forecast grid rows of regions with enough history, scored with aux_feature as aux_smooth."""
         g = self.forecast_grid.where(F.col("n_rows") >= self.cfg.min_history)
         rows = g.withColumn("aux_smooth", F.col("aux_feature"))
-        return mdl.predict(self.model, rows, ("county", "list_order", "forecast_date"))
+        return self.model.predict(rows, ("county", "list_order", "forecast_date"))
 
 
 def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the recency-weighted boosted-tree regressor on training rows, store it, report feature importances."""
-    run = ModelRun.open(spark, data_dir)
-    gbt = run.model.stages[-1]
-    indexer = run.model.stages[0]
-    names = [f"{f}__{side}" for f in FEATURE_COLUMNS for side in ("lo", "hi")]
-    names += [f"county={c}" for c in indexer.labelsArray[0]] + ["county=<unseen>"]
-    weights = gbt.featureImportances.toArray().tolist()
-    rows = [(names[i] if i < len(names) else f"f{i}", float(w)) for i, w in enumerate(weights)]
-    return spark.createDataFrame(rows, "feature string, importance double").withColumn(
-        "trees", F.lit(gbt.getNumTrees)
-    )
+    """Fit and store the model; report how often each feature splits and its share of all split gain."""
+    splits = ModelRun.open(spark, data_dir).model_table.where("feature is not null")
+    name = F.concat_ws("=", "feature", "region").alias("feature")
+    gains = splits.groupBy(name).agg(F.count("*").alias("splits"), F.sum("gain").alias("gain"))
+    return gains.join(splits.agg(F.sum("gain").alias("all_gain")), how="cross").select("feature", "splits", (F.col("gain") / F.col("all_gain")).alias("importance"))
 
 
 def model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +103,5 @@ def forecast_job(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def histogram_boosting_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the histogram boosted trees (weighted-mean start, L2-shrunk leaves) on training rows; one row per tree node."""
-    run = PanelRun.open(spark, data_dir)
-    model = HistogramBoosting(run.cfg, FEATURE_COLUMNS, "county").fit(run.split_rows("train"))
-    return model.tree_table(spark)
+    """The fitted trees, one row per split or leaf."""
+    return ModelRun.open(spark, data_dir).model_table.where("tree >= 0")

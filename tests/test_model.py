@@ -1,121 +1,123 @@
-"""Model checks: learns a learnable series, honours weights, accepts missing features,
-reloads to the same predictions, and meets the accuracy bound on the shared tables."""
+"""The boosted-tree model: splits, weights, missing features, storage, and the jobs built on it."""
 
+import csv
 import dataclasses
-import datetime as dt
+import glob
 import random
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.config import ForecastConfig
-from panelcast.operators import model as mdl
-from panelcast.operators.histgb import HistogramBoosting
+from panelcast.operators import boosting
 from panelcast.plans import modeling
 
-FEATURES = ("aux_smooth", "lag_1", "lag_2", "trend", "roll_mean_3")
-SMALL = dataclasses.replace(ForecastConfig(), trees=12, learning_rate=0.3)
+ONE_SPLIT = dataclasses.replace(ForecastConfig(), trees=1, max_depth=1, learning_rate=1.0, l2=0.0, min_rows_per_leaf=5)
 
 
-def synthetic(spark, n=400, seed=3):
-    """Invented rows: price follows lag_1 with a region offset; some features missing."""
-    rng = random.Random(seed)
+def table(spark, rows):
+    return spark.createDataFrame(rows, "county string, x double, price double, weight double")
+
+
+def synthetic(spark, n=400):
+    """Invented rows: the price follows lag_1 with a region offset; one feature is often missing, one always."""
+    rng = random.Random(3)
     rows = []
     for i in range(n):
-        county = "A" if i % 2 else "B"
-        lag1 = rng.uniform(20, 60)
-        price = lag1 + (5.0 if county == "A" else -5.0) + rng.gauss(0, 0.5)
-        lag2 = None if i % 11 == 0 else lag1 + rng.gauss(0, 1)
-        rows.append((county, dt.date(2024, 1, 1) + dt.timedelta(days=7 * (i % 50)), price, rng.uniform(20, 60), lag1, lag2,
-                     None if lag2 is None else lag1 - lag2, lag1, 1.0))
-    schema = ("county string, week_start date, price double, aux_smooth double, lag_1 double, lag_2 double, "
-              "trend double, roll_mean_3 double, weight double")
-    return spark.createDataFrame(rows, schema)
-
-
-def mae(df, pred="prediction"):
-    return df.select(F.avg(F.abs(F.col("price") - F.col(pred)))).first()[0]
-
-
-def test_gbt_beats_a_constant_and_reloads_identically(spark, tmp_path):
-    data = synthetic(spark)
-    train, test = data.where("week_start < '2024-09-01'"), data.where("week_start >= '2024-09-01'")
-    model = mdl.fit_model(train, data, SMALL)
-    reloaded = mdl.save_model(model, str(tmp_path / "model"))
-    a = mdl.predict(model, test, ("county", "week_start", "price"))
-    b = mdl.predict(reloaded, test, ("county", "week_start", "price"))
-    assert sorted(r.prediction for r in a.collect()) == sorted(r.prediction for r in b.collect())
-    mean = train.select(F.avg("price")).first()[0]
-    assert mae(a) < 0.5 * mae(test.withColumn("prediction", F.lit(mean)))
-    assert all(r.prediction == r.prediction for r in a.collect())
-
-
-def test_gbt_follows_the_weights(spark):
-    rows = [("A", 1.0, 10.0, 1.0)] * 40 + [("A", 1.0, 20.0, 50.0)] * 40
-    df = spark.createDataFrame(rows, "county string, lag_1 double, price double, weight double")
-    for f in FEATURES:
-        if f != "lag_1":
-            df = df.withColumn(f, F.lit(None).cast("double"))
-    model = mdl.fit_model(df, df, dataclasses.replace(SMALL, trees=5, learning_rate=1.0))
-    pred = mdl.predict(model, df.limit(1), ("county",)).first().prediction
-    assert pred > 19.0
-
-
-def test_histogram_boosting_stump_matches_exhaustive_search(spark):
-    rows = [("A", float(x), 10.0 if x >= 5 else 0.0, 1.0) for x in range(10) for _ in range(20)]
-    df = spark.createDataFrame(rows, "county string, x double, price double, weight double")
-    cfg = dataclasses.replace(ForecastConfig(), trees=1, max_depth=1, learning_rate=1.0, l2=0.0, min_rows_per_leaf=1)
-    model = HistogramBoosting(cfg, ("x",), "county").fit(df)
-    tree = model.trees[0]
-    assert model.baseline == pytest.approx(5.0)
-    split = tree.splits[1]
-    # The best cut separates x <= 4 from x >= 5; each side's leaf moves it to its mean.
-    assert split.feature == "x" and 4.0 < split.threshold <= 5.0
-    assert tree.leaves == {2: pytest.approx(-5.0), 3: pytest.approx(5.0)}
-    pred = {r.x: r.prediction for r in model.transform(df).select("x", "prediction").distinct().collect()}
-    assert pred[0.0] == pytest.approx(0.0) and pred[9.0] == pytest.approx(10.0)
-
-
-def test_histogram_boosting_learns_with_missing_features(spark):
-    data = synthetic(spark)
-    train, test = data.where("week_start < '2024-09-01'"), data.where("week_start >= '2024-09-01'")
-    cfg = dataclasses.replace(ForecastConfig(), trees=15, learning_rate=0.3)
-    model = HistogramBoosting(cfg, FEATURES, "county").fit(train)
-    scored = model.transform(test)
-    mean = train.select(F.avg("price")).first()[0]
-    assert mae(scored) < 0.5 * mae(test.withColumn("prediction", F.lit(mean)))
-
-
-def test_model_validation_scores_every_valid_row_and_learns(spark, mid_dir):
-    run = modeling.ModelRun.open(spark, mid_dir)
-    v = run.validation
-    valid = run.split_rows("valid")
-    assert v.count() == valid.count() > 0
-    assert v.where(F.isnan("prediction") | F.col("prediction").isNull()).count() == 0
-    train_mean = run.split_rows("train").select(F.avg("price")).first()[0]
-    assert mae(v) < 0.5 * mae(valid.withColumn("prediction", F.lit(train_mean)))
-
-
-def test_gbt_with_region_as_one_categorical_feature(spark, monkeypatch):
-    monkeypatch.setattr(mdl, "MAX_INDICATOR_REGIONS", 0)
-    data = synthetic(spark)
-    train, test = data.where("week_start < '2024-09-01'"), data.where("week_start >= '2024-09-01'")
-    model = mdl.fit_model(train, data, SMALL)
-    assert "OneHotEncoder" not in [type(s).__name__ for s in model.stages]
-    scored = mdl.predict(model, test, ("county", "week_start", "price"))
-    mean = train.select(F.avg("price")).first()[0]
-    assert mae(scored) < 0.5 * mae(test.withColumn("prediction", F.lit(mean)))
-
-
-@pytest.mark.parametrize("in_spark", [False, True])
-def test_histogram_boosting_splits_on_the_region_when_only_it_matters(spark, monkeypatch, in_spark):
-    from panelcast.operators import histgb
-
-    monkeypatch.setattr(histgb, "MAX_DRIVER_REGIONS", 0 if in_spark else 10000)
-    rows = [(r, 1.0, 10.0 if r == "B" else 20.0, 1.0) for r in ("A", "B", "C") for _ in range(30)]
-    df = spark.createDataFrame(rows, "county string, x double, price double, weight double")
-    cfg = dataclasses.replace(ForecastConfig(), trees=1, max_depth=1, learning_rate=1.0, l2=0.0, min_rows_per_leaf=5)
-    tree = HistogramBoosting(cfg, ("x",), "county").fit(df).trees[0]
-    split = tree.splits[1]
-    assert (split.kind, split.category) == ("cat", "B")
-    assert tree.leaves[3] == pytest.approx(10.0 - 50.0 / 3)
+        lag = rng.uniform(20, 60)
+        county = "AB"[i % 2]
+        rows.append((county, i, lag + (5.0 if county == "A" else -5.0), None, lag, None if i % 11 == 0 else lag + 1, 0.0, lag, 1.0))
+    names = ", ".join(f"{f} double" for f in boosting.FEATURE_COLUMNS)
+    return spark.createDataFrame(rows, f"county string, row int, price double, {names}, weight double")
+
+
+def test_first_split_and_leaves_match_the_formula(spark):
+    rows = table(spark, [("A", float(x), 10.0 if x >= 5 else 0.0, 1.0 + (x >= 5)) for x in range(10) for _ in range(20)])
+    model = boosting.fit(rows, dataclasses.replace(ONE_SPLIT, learning_rate=0.5, l2=3.0), ("x",))
+    mean = 2000 / 300
+    assert model.baseline == pytest.approx(mean)
+    assert model.trees[0].splits[1].threshold == 5.0
+    assert model.trees[0].leaves == {2: pytest.approx(0.5 * 100 * -mean / 103), 3: pytest.approx(0.5 * 200 * (10 - mean) / 203)}
+
+
+def test_region_indicator_splits_where_only_the_region_matters(spark):
+    rows = table(spark, [(r, 1.0, 10.0 if r == "B" else 20.0, 1.0) for r in ("A", "B", "C") for _ in range(30)])
+    model = boosting.fit(rows, ONE_SPLIT, ("x",))
+    assert model.trees[0].splits[1].region == "B"
+    found = {r.county: r.prediction for r in model.predict(rows, ("county",), ("x",)).distinct().collect()}
+    assert found == {"A": pytest.approx(20), "B": pytest.approx(10), "C": pytest.approx(20)}
+
+
+def test_missing_values_go_to_the_better_side(spark):
+    rows = table(spark, [("A", x, p, 1.0) for x, p in ((1.0, 0.0), (2.0, 10.0), (None, 10.0)) for _ in range(10)])
+    split = boosting.fit(rows, ONE_SPLIT, ("x",)).trees[0].splits[1]
+    assert (split.threshold, split.missing_left) == (2.0, False)
+
+
+def test_no_rows_give_null_predictions(spark):
+    rows = table(spark, [("A", 1.0, None, 1.0)])
+    assert boosting.fit(rows, ONE_SPLIT, ("x",)).predict(rows, ("county",), ("x",)).first().prediction is None
+
+
+def test_learns_stores_and_repeats(spark, tmp_path):
+    rows = synthetic(spark)
+    train, rest = rows.where("row < 300"), rows.where("row >= 300")
+    cfg = dataclasses.replace(ForecastConfig(), trees=25, learning_rate=0.3)
+    model = boosting.fit(train, cfg)
+    model.to_table(spark).write.parquet(f"{tmp_path}/model")
+    stored = boosting.BoostedTrees.from_table(spark.read.parquet(f"{tmp_path}/model"))
+    assert stored == model == boosting.fit(train, cfg)
+    found = stored.predict(rest, ("price",)).collect()
+    assert sum(abs(r.price - r.prediction) for r in found) / len(found) < 2.0
+
+
+@pytest.fixture(scope="module")
+def run(spark, small_dir):
+    return modeling.ModelRun.open(spark, small_dir)
+
+
+def test_submission_follows_from_the_model(spark, small_dir, run, tmp_path):
+    """Blend, bias, band, fallback, rounding and file order, worked out here from the model's predictions."""
+    submission = modeling.forecast_job(spark, small_dir, f"{tmp_path}/out").collect()
+    errors = {}
+    for r in run.validation.collect():
+        errors.setdefault(r.county, []).append(r.price - r.prediction)
+    predicted = {(r.county, r.forecast_date): r.prediction for r in run.forecast_predictions.collect()}
+    momentum = {r.county: r.momentum for r in run.momentum_by_region().collect()}
+    expected = []
+    for r in sorted(run.forecast_grid.collect(), key=lambda r: (r.forecast_date, r.list_order)):
+        value = 40.0
+        if r.n_rows >= 2:
+            bias = median(errors.get(r.county, [0.0]))
+            raw = 0.6 * predicted[r.county, r.forecast_date] + 0.4 * (r.lag_1 + 0.3 * momentum[r.county]) + 0.7 * bias
+            value = round(min(max(raw, 0.9 * r.lag_1), 1.1 * r.lag_1) * 100) / 100
+        expected.append((f"{r.county}_Week_{r.forecast_date.isocalendar().week}", value))
+    assert [(r.ID, r.Target_RMSE) for r in submission] == [(i, pytest.approx(v, abs=0.011)) for i, v in expected]
+    assert all(r.Target_RMSE == r.Target_MAE for r in submission)
+    [path] = glob.glob(f"{tmp_path}/out/*.csv")
+    with open(path, newline="") as file:
+        header, *lines = csv.reader(file)
+    assert header == ["ID", "Target_RMSE", "Target_MAE"]
+    assert [line[0] for line in lines] == [i for i, _ in expected]
+
+
+def test_model_beats_the_mean_and_its_scores_add_up(spark, small_dir, run):
+    rows = run.validation.collect()
+    assert len(rows) == run.split_rows("valid").count() > 0
+    mean = run.split_rows("train").agg(F.avg("price")).first()[0]
+    errors = [r.price - r.prediction for r in rows]
+    mae = sum(map(abs, errors)) / len(errors)
+    assert mae < 0.5 * sum(abs(r.price - mean) for r in rows) / len(rows)
+    overall = modeling.holdout_score(spark, small_dir).where("county is null").first()
+    assert (overall.n, overall.mae) == (len(rows), pytest.approx(mae))
+    assert overall.rmse == pytest.approx((sum(e * e for e in errors) / len(errors)) ** 0.5)
+
+
+def test_importances_are_shares_of_split_gain(spark, small_dir, run):
+    gains = {}
+    for split in (s for tree in run.model.trees for s in tree.splits.values()):
+        name = f"county={split.region}" if split.region else split.feature
+        gains[name] = gains.get(name, 0.0) + split.gain
+    found = {r.feature: r.importance for r in modeling.model_training_job(spark, small_dir).collect()}
+    assert found == {name: pytest.approx(gain / sum(gains.values())) for name, gain in gains.items()}
