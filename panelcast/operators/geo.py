@@ -189,9 +189,10 @@ def neighbor_fill(dense: DataFrame, cover: DataFrame, ratios: DataFrame) -> Data
     Only the neighbour's own observations are used, so fills never chain.
     """
     borrowers = cover.where("sparse").select("county").join(ratios.select("county", "neighbor", "ratio"), "county")
-    other = dense.select(F.col("county").alias("neighbor"), "week_start", F.col("aux_price").alias("other"))
-    joined = dense.join(borrowers, "county", "left").join(other, ["neighbor", "week_start"], "left")
-    borrowed = F.when(F.col("aux_price").isNull() & F.col("neighbor").isNotNull(), F.col("other") * F.col("ratio"))
+    observed = dense.where("aux_price is not null").select(F.col("county").alias("neighbor"), "week_start", "aux_price")
+    offers = borrowers.join(observed, "neighbor").select("county", "week_start", (F.col("aux_price") * F.col("ratio")).alias("offer"))
+    joined = dense.join(offers, ["county", "week_start"], "left")
+    borrowed = F.when(F.col("aux_price").isNull(), F.col("offer"))
     return joined.select(
         "county",
         "week_start",
