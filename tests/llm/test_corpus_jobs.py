@@ -8,7 +8,7 @@ from pathlib import Path
 from panelcast.llm.benchmark_leaks import benchmark_leaks, edit_distance
 from panelcast.llm.components import connected_components
 from panelcast.llm.near_duplicates import NearDuplicateConfig, near_duplicates
-from panelcast.llm.repeated_passages import remove_repeated_passages
+from panelcast.llm.repeated_passages import PassageConfig, remove_repeated_passages
 from panelcast.llm.source_mixing import mix_sources
 from panelcast.llm.url_filter import filter_urls
 from panelcast.llm.web_archive import normalise_archives, read_records, write_archives
@@ -66,6 +66,20 @@ def test_components_of_chain_and_star(spark):
     assert {tuple(r) for r in found} == {(k, 1) for k in range(1, 21)} | {(k, 100) for k in range(100, 109)}
 
 
+def plain_scan(rows, window):
+    """Words, removed words and remaining text of each document, window by window in order of ids."""
+    seen, expected = set(), {}
+    for doc, text, _ in rows:
+        w = (text or "").split()
+        gone = set()
+        for k in range(len(w) - window + 1):
+            run = tuple(w[k : k + window])
+            gone |= set(range(k, k + window)) if run in seen else set()
+            seen.add(run)
+        expected[doc] = (len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone))
+    return expected
+
+
 def test_passages_equal_plain_scan(spark):
     draw = random.Random(4)
     common = words(draw, 45)
@@ -73,19 +87,21 @@ def test_passages_equal_plain_scan(spark):
     for doc in range(4, 30):
         at = draw.randrange(20)
         rows.append((doc, "  ".join(words(draw, 30) + common[at : at + draw.randrange(18, 26)] + words(draw, 5)), "s"))
-    seen, expected = set(), {}
-    for doc, text, _ in rows:
-        w = (text or "").split()
-        gone = set()
-        for k in range(len(w) - 19):
-            window = tuple(w[k : k + 20])
-            gone |= set(range(k, k + 20)) if window in seen else set()
-            seen.add(window)
-        expected[doc] = (len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone))
+    expected = plain_scan(rows, 20)
     found = remove_repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found} == expected
 
 
+def test_passages_of_few_words_overlap(spark):
+    """Texts of two or three different words repeat at many places at once, over the ends of pieces and shards."""
+    draw = random.Random(9)
+    rows = [(doc, " ".join(draw.choice(["é", "b", "c"][: 2 + doc % 2]) for _ in range(draw.randrange(60))), "s") for doc in range(40)]
+    config = PassageConfig(window_words=6, phrase_words=3, piece_words=7, shard_bytes=500)
+    found = remove_repeated_passages(spark.createDataFrame(rows, DOCS), config).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found} == plain_scan(rows, 6)
+    assert remove_repeated_passages(spark.createDataFrame([], DOCS)).count() == 0
+
+
 def test_mix_meets_targets_and_agrees(spark):
     rows = [(k, "w " * (1 + k % 7), ["a", "b", "c", None][min(3, k % 10)]) for k in range(4000)] + [(9000, None, "a"), (9001, "", "d")]
     docs = spark.createDataFrame(rows, DOCS)
