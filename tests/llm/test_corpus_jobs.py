@@ -130,6 +130,18 @@ def test_leaks_are_found_with_edits(spark):
     assert [edit_distance(a, b) for a, b in ((b"kitten", b"sitting"), (b"", b"ab"), (b"abc", b""), (b"abc", b"abc"))] == [3, 2, 3, 0]
 
 
+def test_leaks_are_found_without_four_words_in_a_row(spark):
+    draw = random.Random(7)
+    item = words(draw, 16)
+    changed = ["q" + w[1:] if k % 4 == 3 else w for k, w in enumerate(item)]
+    split = [w for k, w in enumerate(item) for w in ((w[0], w[1:]) if k % 8 == 3 else (w,))]
+    around = lambda text: " ".join([*words(draw, 30), *text, *words(draw, 30)])
+    rows = [(1, around(changed), "s"), (2, around(split), "s"), (3, around(["Two", "plus", "two?"]), "s"), (4, around(["two", "plus", "ten?"]), "s")]
+    items = [(7, " ".join(item)), (8, "two plus two?")]
+    found = benchmark_leaks(spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 7, 30, 16, 4), (2, 7, 30, 18, 2), (3, 8, 30, 3, 0)]
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é𝒳</p>" * 200
     rows = [(1, "http://a.example/x y", long), (2, None, long), (3, "http://b.example/", "small"), (4, "http://c.example/", "small"), (5, "http://d.example/", None), (6, "http://e.example/", "line\r\n\r\nWARC/1.0\r\n" * 90)]
