@@ -6,8 +6,8 @@ repeats few tokens is likely to be shouting, symbol noise, markup or filler.
 
 Each text is measured once: characters per token, share of tokens that hold only a part of
 a character (byte fallback), and entropy of its tokens. Bands around the median of each
-language (or of each script, where the language is unknown) follow from the spread over the
-whole corpus, so they fit any language that the corpus holds in quantity.
+language (or of each script, where the language is unknown) follow from the spread over all
+different texts, however often each is repeated, so they fit any language that the corpus holds in quantity.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,13 +41,15 @@ class FertilityConfig:
     max_repeated_percent: int = 50
     #: Half-width of a band in interquartile ranges, for texts of at least `steady_words` words.
     band_width: float = 4.0
+    #: Smallest interquartile range, as a share of the median: that of ordinary writing in one language.
+    least_spread: float = 0.02
     #: Shorter texts vary more: their band widens with the root of steady_words / n_words.
     steady_words: int = 300
     max_byte_share: float = 0.2
 
 
 MEASURES = pa.schema(
-    [("id", pa.int64()), ("band", pa.string())]
+    [("id", pa.int64()), ("band", pa.string()), ("fingerprint", pa.binary())]
     + [(c, pa.int64()) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")]
     + [(c, pa.float64()) for c in ("chars_per_token", "byte_share", "token_entropy")]
 )
@@ -112,13 +115,13 @@ def _measure(ranks: dict[bytes, int]):
             for doc, lang, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), utf8_values(batch.column(2)), strict=True):
                 words = (value or b"").split()
                 if not words:
-                    rows.append((doc, lang, 0, 0, 0, 0, 0, 0, None, None, None))
+                    rows.append((doc, lang, None, 0, 0, 0, 0, 0, 0, None, None, None))
                     continue
                 text = value.decode("utf-8", "replace")
                 tokens = np.array(encoding.encode_ordinary(text), np.int32)
                 chars = len(b"".join(words).decode("utf-8", "replace"))
                 rows.append((
-                    doc, script_of(text) if lang is None else lang, len(words), chars, sum(map(text.count, SYMBOLS)), repeated_lines(value),
+                    doc, script_of(text) if lang is None else lang, xxhash.xxh3_128_digest(value), len(words), chars, sum(map(text.count, SYMBOLS)), repeated_lines(value),
                     repeated_words(words), len(tokens), chars / len(tokens), float(partial[tokens].mean()), token_entropy(tokens),
                 ))
             yield record_batch(rows, MEASURES)
@@ -138,13 +141,14 @@ def fertility_rules(docs: DataFrame, tokenizer_dir: str | None = None, config: F
     ranks = read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], config.vocabulary))
     store = Workspace(docs.sparkSession, "fertility")
     texts = docs.select(F.col(id_column).cast("long"), F.col(lang_column).cast("string"), F.col(text_column))
-    fields = "id long, band string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_tokens long, chars_per_token double, byte_share double, token_entropy double"
+    fields = "id long, band string, fingerprint binary, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_tokens long, chars_per_token double, byte_share double, token_entropy double"
     measures = store.put("measures", texts.mapInArrow(_measure(ranks), fields))
     base_failed = (F.col("n_words") < config.min_words) | (100 * F.col("n_repeat_words") > config.max_repeated_percent * F.col("n_words"))
     quartiles = F.percentile_approx("chars_per_token", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10_000)
-    bands = measures.where(~base_failed).groupBy("band").agg(quartiles.alias("q")).select("band", F.col("q")[1].alias("typical"), (F.col("q")[2] - F.col("q")[0]).alias("spread"))
+    different = measures.where(~base_failed).groupBy("band", "fingerprint").agg(F.first("chars_per_token").alias("chars_per_token"))
+    bands = different.groupBy("band").agg(quartiles.alias("q")).select("band", F.col("q")[1].alias("typical"), (F.col("q")[2] - F.col("q")[0]).alias("spread"))
     bands = store.put("bands", bands)  # one row a language: read back, it is joined without moving the measures
-    width = config.band_width * F.greatest("spread", F.lit(0.01)) * F.greatest(F.lit(1.0), F.sqrt(config.steady_words / F.col("n_words")))
+    width = config.band_width * F.greatest("spread", config.least_spread * F.col("typical")) * F.greatest(F.lit(1.0), F.sqrt(config.steady_words / F.col("n_words")))
     inside = (F.abs(F.col("chars_per_token") - F.col("typical")) <= width) & (F.col("byte_share") <= config.max_byte_share)
     judged = measures.join(bands, "band", "left")
     return judged.select(
