@@ -45,7 +45,10 @@ class FertilityConfig:
     least_spread: float = 0.02
     #: Shorter texts vary more: their band widens with the root of steady_words / n_words.
     steady_words: int = 300
-    max_byte_share: float = 0.2
+    #: A text may always exceed the usual byte share of its language by so much.
+    max_byte_excess: float = 0.2
+    #: Smallest interquartile range of the token entropy, in bits.
+    least_entropy_spread: float = 0.15
 
 
 MEASURES = pa.schema(
@@ -134,7 +137,8 @@ def fertility_rules(docs: DataFrame, tokenizer_dir: str | None = None, config: F
 
     `tokenizer_dir` holds the vocabulary file and defaults to the variable TOKENIZER_DIR.
     base_failed: fewer than `min_words` words, or more than half of the words in repeated
-    three-word windows. kept: not base_failed, and inside the bands of its language. A null
+    three-word windows. kept: not base_failed, and inside the bands of its language for
+    all three measures; entropy is compared among texts of similar length. A null
     or wordless text has zero counts and null measures, and fails. Returns one row for each
     input row, so repeated ids stay apart; an empty table gives an empty result.
     """
@@ -144,13 +148,24 @@ def fertility_rules(docs: DataFrame, tokenizer_dir: str | None = None, config: F
     fields = "id long, band string, fingerprint binary, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_tokens long, chars_per_token double, byte_share double, token_entropy double"
     measures = store.put("measures", texts.mapInArrow(_measure(ranks), fields))
     base_failed = (F.col("n_words") < config.min_words) | (100 * F.col("n_repeat_words") > config.max_repeated_percent * F.col("n_words"))
-    quartiles = F.percentile_approx("chars_per_token", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10_000)
-    different = measures.where(~base_failed).groupBy("band", "fingerprint").agg(F.first("chars_per_token").alias("chars_per_token"))
-    bands = different.groupBy("band").agg(quartiles.alias("q")).select("band", F.col("q")[1].alias("typical"), (F.col("q")[2] - F.col("q")[0]).alias("spread"))
-    bands = store.put("bands", bands)  # one row a language: read back, it is joined without moving the measures
-    width = config.band_width * F.greatest("spread", config.least_spread * F.col("typical")) * F.greatest(F.lit(1.0), F.sqrt(config.steady_words / F.col("n_words")))
-    inside = (F.abs(F.col("chars_per_token") - F.col("typical")) <= width) & (F.col("byte_share") <= config.max_byte_share)
-    judged = measures.join(bands, "band", "left")
+    quartiles = lambda c: F.percentile_approx(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10_000).alias(c)
+    # Entropy grows with the length of a text, so each doubling of the length has a band of its own.
+    length = F.floor(F.log2("n_words"))
+    judged = ("chars_per_token", "byte_share", "token_entropy")
+    different = measures.where(~base_failed).groupBy("band", length.alias("length"), "fingerprint").agg(*(F.first(c).alias(c) for c in judged))
+    typical = lambda c: F.col(f"{c}_band")[1]
+    spread = lambda c: F.col(f"{c}_band")[2] - F.col(f"{c}_band")[0]
+    # A few rows a language: read back, they are joined without moving the measures.
+    bands = store.put("bands", different.groupBy("band").agg(*map(quartiles, judged[:2])).toDF("band", *(f"{c}_band" for c in judged[:2])))
+    lengths = store.put("lengths", different.groupBy("band", "length").agg(quartiles("token_entropy")).toDF("band", "length", "token_entropy_band"))
+    shorter = F.greatest(F.lit(1.0), F.sqrt(config.steady_words / F.col("n_words")))
+    width = config.band_width * F.greatest(spread("chars_per_token"), config.least_spread * typical("chars_per_token")) * shorter
+    inside = (
+        (F.abs(F.col("chars_per_token") - typical("chars_per_token")) <= width)
+        & (F.col("byte_share") - typical("byte_share") <= F.greatest(config.band_width * spread("byte_share"), F.lit(config.max_byte_excess)))
+        & (typical("token_entropy") - F.col("token_entropy") <= config.band_width * F.greatest(spread("token_entropy"), F.lit(config.least_entropy_spread)))
+    )
+    judged = measures.withColumn("length", length).join(bands, "band", "left").join(lengths, ["band", "length"], "left")
     return judged.select(
         F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~base_failed & F.coalesce(inside, F.lit(False))).alias("kept"),
