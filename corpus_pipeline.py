@@ -13,20 +13,28 @@ from panelcast.llm.tokeniser_fertility import fertility_rules
 from panelcast.llm.workspace import Workspace
 
 
+def keyed(docs: DataFrame, stage: str) -> DataFrame:
+    """The rows with a stored number of their own, `row`: ids may be null, repeated or shared."""
+    return Workspace(docs.sparkSession, stage).put("rows", docs.withColumn("row", F.monotonically_increasing_id()))
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return docs.join(fertility_rules(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    rows = keyed(docs, "quality-rows")
+    return rows.join(fertility_rules(rows, id_column="row").where("kept").select("row"), "row", "left_semi").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    rows = keyed(docs, "near-duplicate-rows")
+    return rows.join(near_duplicates(rows, id_column="row").where("kept").select("row"), "row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = keyed(docs, "leak-rows")
+    leaks = benchmark_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column="row")
+    return rows.join(leaks.select("row").distinct(), "row", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +45,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of the mix with the number of copies and their shards."""
-    mixed = mix_sources(docs).where("copies > 0").select("doc_id", "copies", "shards")
-    return docs.join(mixed, "doc_id")
+    rows = keyed(docs, "mix-rows")
+    mixed = mix_sources(rows, id_column="row").where("copies > 0").select("row", "copies", "shards")
+    return rows.join(mixed, "row").select(*docs.columns, "copies", "shards")
 
 
 STAGES = [

@@ -5,6 +5,9 @@ import hashlib
 import random
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
+import corpus_pipeline
 from panelcast.llm.benchmark_leaks import benchmark_leaks, edit_distance
 from panelcast.llm.components import connected_components
 from panelcast.llm.near_duplicates import NearDuplicateConfig, near_duplicates
@@ -60,6 +63,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_stages_keep_rows_apart_whatever_their_ids(spark):
+    draw = random.Random(4)
+    text, other = " ".join(words(draw, 90)), " ".join(words(draw, 90))
+    docs = spark.createDataFrame([(1, text, "s")] * 3 + [(None, other, "s"), (1, "short", "s")], DOCS).withColumn("lang", F.lit("en"))
+    good = corpus_pipeline.keep_quality(spark, docs, "")
+    assert sorted(r.text for r in good.collect()) == sorted([text] * 3 + [other])
+    assert sorted(r.text for r in corpus_pipeline.drop_near_duplicates(spark, good, "").collect()) == sorted([text, other])
+
+
 def test_components_of_chain_and_star(spark):
     links = [(k, k + 1) for k in range(1, 20)] + [(100, 100 + k) for k in range(1, 9)] + [(7, 7), (None, 3), (2, 1)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), Workspace(spark, "test"), "links").collect()
