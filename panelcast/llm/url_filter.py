@@ -35,9 +35,10 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """(list, key, valid_from, valid_to) from dated entries (list, key, changed_at, added).
 
     An entry holds from an addition to the next removal, without end if there is none. At equal
-    times a removal counts before an addition. Entries with a null among these fields are left out.
+    times a removal counts before an addition. Hosts are lower-cased, paths keep their case. Entries with a null among these fields are left out.
     """
-    known = entries.dropna(subset=["list", "key", "changed_at", "added"]).select("list", F.lower("key").alias("key"), "changed_at", "added").distinct()
+    key = F.concat(F.lower(F.regexp_extract("key", r"^[^/]*", 0)), F.regexp_extract("key", r"(?s)^[^/]*(.*)$", 1))
+    known = entries.dropna(subset=["list", "key", "changed_at", "added"]).select("list", key.alias("key"), "changed_at", "added").distinct()
     changes = Window.partitionBy("list", "key").orderBy("changed_at", "added")
     turns = known.withColumn("was", F.coalesce(F.lag("added").over(changes), F.lit(False))).where("added != was")
     return turns.withColumn("valid_to", F.lead("changed_at").over(changes)).where("added").select("list", "key", F.col("changed_at").alias("valid_from"), "valid_to")

@@ -172,6 +172,12 @@ def test_archives_round_trip(spark, tmp_path):
         assert f"{r.offset}\t{r.length}\t{r.record_id}" in Path(f"{archive}.idx").read_text()
 
 
+def test_url_entries_keep_the_case_of_paths(spark):
+    captures = spark.sql("select 1L as page_id, 'http://Example.com/Docs/a' as url, date'2024-01-02' as fetched_at")
+    entries = spark.sql("select 'x' as list, 'EXAMPLE.com/Docs' as key, date'2024-01-01' as changed_at, true as added")
+    assert filter_urls(captures, entries).first().blocked
+
+
 def test_url_lists_apply_at_fetch_time(spark):
     entries = [("spam", "bad.example", 10, True), ("spam", "bad.example", 20, False), ("spam", "bad.example", 30, True), ("spam", "bad.example", 30, True), ("adult", "ok.example/x", 5, True), ("adult", None, 5, True)]
     captures = [(1, "http://www.BAD.example/a?b", 15), (2, "https://bad.example", 20), (3, "http://bad.example:80/", 35), (4, "http://notbad.example/", 15), (5, "http://ok.example/x/y#z", 9), (6, "http://ok.example/xy", 9), (7, None, 9), (8, "http://bad.example/", None), (9, "http://bad.example/", 9)]
