@@ -172,13 +172,14 @@ def near_duplicates(docs: DataFrame, config: NearDuplicateConfig = NearDuplicate
     Returns (id_column, n_shingles, component_id, kept). A text without words (or null) has no
     shingles and is a component of its own; one with fewer words than a shingle counts as a
     single shingle. A-Z are lower-cased. Ids must be whole numbers and unique; the smallest
-    id of a component is its component_id and is the one kept. An empty table gives none.
+    id of a component is its component_id and is the one kept. A row with a null id is compared
+    with none: it has a null component_id and is kept. An empty table gives none.
     """
     spark = docs.sparkSession
     store = Workspace(spark, "near-duplicates")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sketches = store.put("sketches", texts.mapInArrow(_sketches(config), "id long, n_shingles long, fingerprint binary, bands array<long>"))
-    classes = store.put("classes", sketches.where("fingerprint is not null").groupBy("fingerprint").agg(F.min(F.struct("id", "bands")).alias("first")).select("fingerprint", "first.*"))
+    classes = store.put("classes", sketches.where("fingerprint is not null and id is not null").groupBy("fingerprint").agg(F.min(F.struct("id", "bands")).alias("first")).select("fingerprint", "first.*"))
 
     banded = classes.select("id", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1").select("bucket")
@@ -207,5 +208,5 @@ def near_duplicates(docs: DataFrame, config: NearDuplicateConfig = NearDuplicate
     components = store.put("components", components)
     store.drop("classes", "buckets", "sets", "members", "centres", "apart")
     found = sketches.select("id", "n_shingles", "fingerprint").join(components, "fingerprint", "left")
-    component = F.coalesce("component_id", "id")
-    return found.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
+    return found.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))

@@ -86,7 +86,7 @@ def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Workspace(spark, "page-archives")
     write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), f"{store.root}/monolithic", date="2024-01-01T00:00:00Z")
     records = read_records(normalise_archives(spark, f"{store.root}/monolithic", f"{store.root}/members"))
-    page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?[0-9]+)>$", 1).cast("long")
+    page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
     return records.select(page(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type", page(F.col("refers_to")).alias("refers_to"))
 
 

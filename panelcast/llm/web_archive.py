@@ -35,7 +35,8 @@ def write_archives(pages: DataFrame, path: str, date: str, min_revisit_bytes: in
 
     Of pages with equal payloads of at least `min_revisit_bytes` bytes, the one with the largest
     page_id is a response and the others are revisits that refer to it. Smaller payloads are all
-    responses. A null html is an empty payload; a null url is left out.
+    responses. A null html is an empty payload; a null url is left out. A page
+    without a page_id gets a random record id.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
     known = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload.cast("binary")).alias("digest"), F.octet_length(payload).alias("bytes"))
@@ -48,10 +49,11 @@ def write_archives(pages: DataFrame, path: str, date: str, min_revisit_bytes: in
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"), line("Content-Length", F.col("bytes")), F.lit("\r\n"))
     block = F.concat(http, F.when(F.col("revisit"), "").otherwise(F.col("payload")))
     name = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
+    unnamed = F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))
     record = F.concat(
         F.lit("WARC/1.0\r\n"),
         line("WARC-Type", F.when(F.col("revisit"), "revisit").otherwise("response")),
-        line("WARC-Record-ID", name(F.col("page_id"))),
+        line("WARC-Record-ID", F.coalesce(name(F.col("page_id")), unnamed)),
         line("WARC-Date", F.lit(date)),
         F.coalesce(line("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]", "%20")), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),

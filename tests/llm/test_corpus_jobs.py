@@ -63,6 +63,13 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_copies_with_a_null_id_leave_the_others_linked(spark):
+    text = " ".join(words(random.Random(3), 60))
+    rows = [(None, text, "s"), (5, text, "s"), (6, text, "s"), (7, text + " end", "s")]
+    found = near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert {(r.doc_id, r.component_id, r.kept) for r in found} == {(None, None, True), (5, 5, True), (6, 5, False), (7, 5, False)}
+
+
 def test_stages_keep_rows_apart_whatever_their_ids(spark):
     draw = random.Random(4)
     text, other = " ".join(words(draw, 90)), " ".join(words(draw, 90))
@@ -172,6 +179,13 @@ def test_archives_round_trip(spark, tmp_path):
         assert f"{r.offset}\t{r.length}\t{r.record_id}" in Path(f"{archive}.idx").read_text()
 
 
+def test_page_without_an_id_has_a_record(spark, tmp_path):
+    pages = spark.createDataFrame([(None, "http://a.example/", "one"), (2, "http://b.example/", "two")], "page_id long, url string, html string")
+    write_archives(pages, f"{tmp_path}/in", "2024-01-01T00:00:00Z")
+    found = read_records(normalise_archives(spark, f"{tmp_path}/in", f"{tmp_path}/out")).collect()
+    assert {r.payload_digest for r in found} == {hashlib.sha1(t).hexdigest() for t in (b"one", b"two")}
+
+
 def test_url_entries_keep_the_case_of_paths(spark):
     captures = spark.sql("select 1L as page_id, 'http://Example.com/Docs/a' as url, date'2024-01-02' as fetched_at")
     entries = spark.sql("select 'x' as list, 'EXAMPLE.com/Docs' as key, date'2024-01-01' as changed_at, true as added")
