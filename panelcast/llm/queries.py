@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.benchmark_leaks import benchmark_leaks
+from panelcast.llm.chat_format import format_chats, read_loss_texts, read_turns, text_part
 from panelcast.llm.language_id import fit, identify_languages
 from panelcast.llm.near_duplicates import NearDuplicateConfig, near_duplicates
+from panelcast.llm.periodic_runs import collapse_runs
 from panelcast.llm.personal_data import KINDS, find_personal_data
+from panelcast.llm.phrase_mining import mine_phrases
 from panelcast.llm.repeated_passages import remove_repeated_passages
 from panelcast.llm.secret_scan import find_secrets
 from panelcast.llm.source_mixing import mix_sources
@@ -94,3 +97,45 @@ def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words removed from every document as repeated passages, and a digest of what remains."""
     remaining = remove_repeated_passages(documents(spark, data_dir))
     return remaining.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Runs of every document (doc_id, text): their number, the one with most periods, and digests of all runs and of the text that remains."""
+    found = collapse_runs(docs)
+    more = lambda run, best: run["length"] * best["period"] > best["length"] * run["period"]
+    # Runs come by start and period, so the first of equal ones stays.
+    best = F.aggregate(F.slice("runs", 2, F.greatest(F.size("runs") - 1, F.lit(0))), F.get("runs", F.lit(0)), lambda best, run: F.when(more(run, best), run).otherwise(best))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    chosen = found.withColumn("best", best)
+    milli = 1000 * F.col("best.length")
+    return chosen.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        ((milli - milli % F.col("best.period")) / F.col("best.period")).cast("long").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+        "n_words",
+    )
+
+
+def formatted_chat_digests(conversations: DataFrame) -> DataFrame:
+    """Every conversation (conv_id, turn, role, text) as it is read back from its training text."""
+    chats = format_chats(conversations.withColumn("content", text_part(F.col("text"))))
+    read = chats.select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"), F.array_join(read_loss_texts(F.col("formatted"), F.col("loss")), "").alias("learned"))
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(lines, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best collocations of every language of the documents."""
+    return mine_phrases(documents(spark, data_dir))

@@ -36,6 +36,11 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(29))) * _MIX
 
 
+def join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """One hash for each pair of neighbouring blocks, from theirs."""
+    return mixed(left * _MULTIPLIER + right)
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One 64-bit hash for each run of `width` consecutive words; empty if there are fewer words."""
     count = len(hashes) - width + 1
