@@ -45,7 +45,7 @@ class PhraseConfig:
     #: Suffixes that one group counts at a time.
     group_suffixes: int = 250_000
     #: Text that a task reads before it counts.
-    chunk_bytes: int = 8_000_000
+    chunk_bytes: int = 4_000_000
     #: Text for each slice of pair hashes, and for each bit of the array of frequent pairs.
     slice_bytes: int = 16_000_000
     bytes_per_bit: int = 64
@@ -110,7 +110,7 @@ def _count(config: PhraseConfig, slice_bits: int):
             cuts = np.searchsorted(pairs, np.arange(1, 2**slice_bits, dtype=np.uint64) << np.uint64(64 - slice_bits)) if slice_bits else []
             packed = zip(np.split(pairs, cuts), np.split(times.astype(np.uint32), cuts), strict=True)
             yield record_batch([(None, None, None, k, p.tobytes(), c.tobytes()) for k, (p, c) in enumerate(packed) if len(p)], COUNTED)
-            if sum(map(len, counts.values())) > 500_000:
+            if sum(map(len, counts.values())) > 300_000:
                 yield word_rows(counts)
                 counts = {}
         yield word_rows(counts)
@@ -255,6 +255,9 @@ def mine_phrases(docs: DataFrame, config: PhraseConfig = PhraseConfig(), text_co
     absorbed = F.coalesce(exact("longer", 100) >= exact("n", config.absorbed_percent), F.lit(False))
     kept = scored.join(longer, ["lang", "phrase"], "left").where(~absorbed).select("lang", "phrase", F.col("n").alias("a"), "cut.l", "cut.r", "cut.score")
 
-    best = Window.partitionBy("lang").orderBy(F.col("score").desc(), F.col("a").desc(), "phrase")
-    top = kept.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= config.top)
+    # First the best of every slice of a language, then the best of those.
+    order = (F.col("score").desc(), F.col("a").desc(), "phrase")
+    top = kept.withColumn("slice", F.pmod(F.xxhash64("phrase"), F.lit(64)))
+    for keys in (("lang", "slice"), ("lang",)):
+        top = top.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")).where(F.col("rank") <= config.top)
     return top.join(words.groupBy("lang").agg(F.sum("n").alias("n")), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

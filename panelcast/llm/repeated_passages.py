@@ -41,10 +41,22 @@ class PassageConfig:
     shard_bytes: int = 2_000_000
 
 
+#: Low bits of a phrase hash that give way to its place in the text.
+_PLACES = np.uint64(2**30 - 1)
+
+
 def named_phrases(phrases: np.ndarray, span: int) -> np.ndarray:
-    """For every window of `span` phrases, the place of its smallest phrase hash (the last of equal ones)."""
-    windows = np.lib.stride_tricks.sliding_window_view(phrases, span)
-    return np.arange(len(windows)) + span - 1 - windows[:, ::-1].argmin(axis=1)
+    """For every window of `span` phrases, the place of its smallest phrase hash (the last of equal ones).
+
+    Windows of 1, 2, 4, ... phrases are put together from two halves, which may overlap in the last step.
+    """
+    lowest, width = phrases | _PLACES, 1
+    lowest -= np.arange(len(phrases), dtype=np.uint64)
+    while width < span:
+        step = min(width, span - width)
+        lowest = np.minimum(lowest[step:], lowest[:-step])
+        width += step
+    return (_PLACES - (lowest & _PLACES)).astype(np.int64)
 
 
 def _phrases(config: PassageConfig):

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
@@ -32,6 +33,8 @@ from panelcast.llm.workspace import Workspace
 #: Split pattern that belongs to the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SYMBOLS = "#*$%&|<>"
+#: The split pattern cannot take in a million blanks at once, so longer runs are cut after so many.
+LONG_BLANKS = re.compile(r"\s{100000}(?=\s\s)")
 
 
 @dataclass(frozen=True)
@@ -81,6 +84,12 @@ def token_entropy(tokens: np.ndarray) -> float:
     return float(-(share * np.log2(share)).sum())
 
 
+def encoded(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The tokens of a text. Blanks are tokens of one character, so cuts inside long runs of them change nothing."""
+    cuts = [0, *(blanks.end() for blanks in LONG_BLANKS.finditer(text)), len(text)]
+    return np.concatenate([np.array(encoding.encode_ordinary(text[a:b]), np.int32) for a, b in zip(cuts, cuts[1:])])
+
+
 def part_of_character(ranks: dict[bytes, int]) -> np.ndarray:
     """Flags, by rank, the tokens that are not whole characters."""
     flags = np.zeros(max(ranks.values()) + 1, bool)
@@ -121,7 +130,7 @@ def _measure(ranks: dict[bytes, int]):
                     rows.append((doc, lang, None, 0, 0, 0, 0, 0, 0, None, None, None))
                     continue
                 text = value.decode("utf-8", "replace")
-                tokens = np.array(encoding.encode_ordinary(text), np.int32)
+                tokens = encoded(encoding, text)
                 chars = len(b"".join(words).decode("utf-8", "replace"))
                 rows.append((
                     doc, script_of(text) if lang is None else lang, xxhash.xxh3_128_digest(value), len(words), chars, sum(map(text.count, SYMBOLS)), repeated_lines(value),
