@@ -6,7 +6,7 @@ the last row before the gap. No feature reads the row's own price.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_CONFIG, ForecastConfig
@@ -37,17 +37,17 @@ def attach_aux(panel: DataFrame, aux: DataFrame) -> DataFrame:
     return panel.join(aux.select("county", "week_start", "aux_smooth"), ["county", "week_start"], "left")
 
 
-def split_label(cfg: ForecastConfig = DEFAULT_CONFIG):
+def split_label(cfg: ForecastConfig = DEFAULT_CONFIG, train_end: Column | None = None, valid_end: Column | None = None):
     """'train' up to the training cut-off, 'valid' up to the validation end, else 'none'.
 
-    Rows with a null price or null lag_1 are 'none'.
+    Rows with a null price or null lag_1 are 'none'. Both ends may differ by row.
     """
     week = F.col("week_start")
     usable = F.col("price").isNotNull() & F.col("lag_1").isNotNull()
     return (
         F.when(~usable, F.lit("none"))
-        .when(week <= F.lit(cfg.train_end), F.lit("train"))
-        .when(week <= F.lit(cfg.valid_end), F.lit("valid"))
+        .when(week <= (F.lit(cfg.train_end) if train_end is None else train_end), F.lit("train"))
+        .when(week <= (F.lit(cfg.valid_end) if valid_end is None else valid_end), F.lit("valid"))
         .otherwise(F.lit("none"))
     )
 

@@ -183,13 +183,14 @@ def neighbor_ratio(
     return out.select("county", "neighbor", pairs.alias("pairs"), ratio.cast("double").alias("ratio"))
 
 
-def neighbor_fill(dense: DataFrame, cover: DataFrame, ratios: DataFrame) -> DataFrame:
+def neighbor_fill(dense: DataFrame, cover: DataFrame, ratios: DataFrame, observed: DataFrame | None = None) -> DataFrame:
     """(county, week_start, aux_price, filled): sparse regions borrow the neighbour's observed price × ratio.
 
-    Only the neighbour's own observations are used, so fills never chain.
+    Only the neighbour's own observations are used, so fills never chain. ``observed`` holds them,
+    if the caller has them without the grid.
     """
     borrowers = cover.where("sparse").select("county").join(ratios.select("county", "neighbor", "ratio"), "county")
-    observed = dense.where("aux_price is not null").select(F.col("county").alias("neighbor"), "week_start", "aux_price")
+    observed = (dense.where("aux_price is not null") if observed is None else observed).select(F.col("county").alias("neighbor"), "week_start", "aux_price")
     offers = borrowers.join(observed, "neighbor").select("county", "week_start", (F.col("aux_price") * F.col("ratio")).alias("offer"))
     joined = dense.join(offers, ["county", "week_start"], "left")
     borrowed = F.when(F.col("aux_price").isNull(), F.col("offer"))

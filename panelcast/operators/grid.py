@@ -42,4 +42,9 @@ def coverage(dense: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG, value: str
     agg = dense.groupBy("county").agg(
         F.count(F.lit(1)).alias("grid_weeks"), F.count_if(F.col(value).isNull()).alias("missing")
     )
-    return agg.withColumn("sparse", F.col("missing") > F.col("grid_weeks") * F.lit(cfg.max_missing_share))
+    return sparse_regions(agg, cfg)
+
+
+def sparse_regions(counts: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``counts`` (county, grid_weeks, missing) with ``sparse``: whether missing weeks exceed the allowed share."""
+    return counts.withColumn("sparse", F.col("missing") > F.col("grid_weeks") * F.lit(cfg.max_missing_share))

@@ -9,7 +9,7 @@ nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_CONFIG, ForecastConfig
@@ -53,3 +53,17 @@ def merge_panels(incoming: DataFrame, stored: DataFrame | None = None) -> DataFr
 def as_delivery(panel: DataFrame, delivery: int = 0) -> DataFrame:
     """A weekly panel (county, week_start, price) tagged as one delivery, e.g. the base as 0."""
     return panel.select(F.lit(delivery).alias("delivery"), "county", "week_start", "price")
+
+
+def price_history(base: DataFrame, deliveries: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """(county, week_start, source, price, valid_from, valid_to): every price that was in the merged panel for some time.
+
+    ``base`` was always there (valid_from is null); delivery rows count from ``arrived_at`` of their
+    delivery. A price holds until the first higher-numbered delivery with the same region and week
+    arrives. One that comes later than such a delivery, or with it, never held and has no row.
+    """
+    arrived = deliveries.join(arrivals, "delivery").select("county", "week_start", F.col("delivery").cast("int").alias("source"), "price", F.col("arrived_at").alias("valid_from"))
+    always = base.select("county", "week_start", F.lit(0).alias("source"), "price", F.lit(None).cast(arrived.schema["valid_from"].dataType).alias("valid_from"))
+    higher = Window.partitionBy("county", "week_start").orderBy(F.col("source").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    rows = always.unionByName(arrived).withColumn("valid_to", F.min("valid_from").over(higher))
+    return rows.where("valid_to is null or valid_from is null or valid_from < valid_to")

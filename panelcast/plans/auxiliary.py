@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import fill, prepare
+from panelcast.operators import fill, lead_lag, prepare
 from panelcast.plans.run import PanelRun
 
 
@@ -94,3 +94,10 @@ def aux_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     )
     return weekly.where(F.col("late_rows") > 0).withColumn("shift", F.col("price") - F.col("on_time_price"))
+
+
+def aux_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely weekly changes of the target price follow those of the auxiliary price 0 to 8 weeks earlier, per region and overall."""
+    run = PanelRun.open(spark, data_dir)
+    pairs = run.store.write(lead_lag.paired_changes(run.merged, run.aux_panel), "lead_lag_pairs")
+    return lead_lag.lag_correlations(pairs, run.counties)

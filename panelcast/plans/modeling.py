@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import dataclasses
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions import forecast_id
@@ -12,7 +13,7 @@ from panelcast.operators import forecast as fc
 from panelcast.operators import boosting, metrics
 from panelcast.plans.forecasting import hybrid_forecasts
 from panelcast.plans.run import PanelRun
-from panelcast.sources import write_submission
+from panelcast.sources import CsvInputs, write_submission
 
 
 class ModelRun(PanelRun):
@@ -87,12 +88,8 @@ def model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select(forecast_id("county", "forecast_date").alias("ID"), "county", "forecast_date", "prediction")
 
 
-def forecast_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Raw feeds to the hybrid model-and-momentum forecast, written as a headed CSV submission.
-
-    The CSV goes to ``output``, or into the run's own folder when no path is given.
-    """
-    run = ModelRun.open(spark, data_dir)
+def publish_forecast(run: ModelRun, output: str | None = None) -> DataFrame:
+    """(ID, Target_RMSE, Target_MAE) of the hybrid forecast, also written as a headed CSV in date and list order."""
     grid = run.forecast_grid.join(run.forecast_predictions.select("county", "forecast_date", "prediction"), ["county", "forecast_date"], "left")
     out = hybrid_forecasts(run, "prediction", run.bias, grid)
     submission = out.select(*fc.submission_columns(out, cfg=run.cfg), "list_order")
@@ -102,6 +99,60 @@ def forecast_job(spark: SparkSession, data_dir: str, output: str | None = None)
     return ordered
 
 
+def forecast_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Raw feeds to the hybrid model-and-momentum forecast, written as a headed CSV submission.
+
+    The CSV goes to ``output``, or into the run's own folder when no path is given.
+    """
+    return publish_forecast(ModelRun.open(spark, data_dir), output)
+
+
+def csv_forecast_job(
+    spark: SparkSession, data_dir: str, target_csv: str | list[str], delivery_csvs: list[tuple[int, str]], aux_csv: str | list[str], output: str
+) -> DataFrame:
+    """The hybrid forecast from headed CSV files of both price feeds, written as a headed CSV to ``output``.
+
+    Every file is bound by its own header. ``delivery_csvs`` holds (delivery number, path) pairs, of which
+    absent ones are skipped. Regions, coordinates and dates come from the tables of ``data_dir``.
+    """
+    return publish_forecast(ModelRun(spark, CsvInputs(spark, data_dir, target_csv, delivery_csvs, aux_csv)), output)
+
+
 def histogram_boosting_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted trees, one row per split or leaf."""
     return ModelRun.open(spark, data_dir).model_table.where("tree >= 0")
+
+
+TUNED_RATES = (0.03, 0.1, 0.3)
+TUNED_DEPTHS = (2, 3, 4)
+TUNED_TREES = (40, 80, 160)
+
+
+def tuned_models(run: ModelRun, tree_counts: tuple[int, ...] = TUNED_TREES) -> DataFrame:
+    """Scores on held-out weeks for every combination of learning rate, depth and number of trees.
+
+    The fits share all passes over the training rows, and the longest ones contain the shorter ones.
+    """
+    settings = {f"{rate}/{depth}": dataclasses.replace(run.cfg, learning_rate=rate, max_depth=depth, trees=max(tree_counts)) for rate in TUNED_RATES for depth in TUNED_DEPTHS}
+    fitted = {name: model for (_, name), model in boosting.fit_each(run.split_rows("train"), settings).items()}
+    models = {f"{name}/{trees}": boosting.BoostedTrees(model.baseline, model.trees[:trees]) for name, model in fitted.items() for trees in tree_counts}
+    named = [(f"{rate}/{depth}/{trees}", rate, depth, trees) for rate in TUNED_RATES for depth in TUNED_DEPTHS for trees in tree_counts]
+    candidates = run.spark.createDataFrame(named, "candidate string, learning_rate double, max_depth int, trees int")
+
+    rows = run.features.where("split in ('train', 'valid')").withColumn("candidate", F.explode(F.array(*(F.lit(name) for name, *_ in named))))
+    scored = boosting.predict_each(models, rows, ("candidate", "split", "price", "weight"), F.col("candidate"))
+    e = F.col("price") - F.col("prediction")
+    valid, train = F.when(F.col("split") == "valid", e), F.when(F.col("split") == "train", e)
+    stats = scored.groupBy("candidate").agg(
+        *metrics.score_columns(valid),
+        F.sqrt(F.sum(F.col("weight") * train * train) / F.sum(F.when(train.isNotNull(), F.col("weight")))).alias("train_rmse"),
+    )
+    order = Window.orderBy(F.col("score").asc_nulls_last(), "trees", "max_depth", "learning_rate")
+    found = candidates.join(stats, "candidate", "left").withColumn("n", F.coalesce("n", F.lit(0).cast("bigint")))
+    best = (F.row_number().over(order) == 1) & (F.col("n") > 0)
+    return found.select("learning_rate", "max_depth", "trees", "n", "mae", "rmse", "score", "train_rmse", best.alias("best"))
+
+
+def model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """With which learning rate, depth and number of trees the model forecasts held-out weeks best."""
+    return tuned_models(ModelRun.open(spark, data_dir))

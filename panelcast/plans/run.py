@@ -76,7 +76,7 @@ class PanelRun:
 
     @cached_property
     def imputation(self) -> impute.AuxImputation:
-        return impute.impute_aux(self.aux_panel, self.counties, self.neighbors, self.cfg)
+        return impute.impute_aux(self.aux_panel, self.grid, self.neighbors, self.cfg)
 
     @cached_property
     def grid(self) -> DataFrame:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.prepare import clean_feed, weekly_mean
-from panelcast.operators.revisions import as_delivery, merge_panels
-from panelcast.operators.revisions import delivery_weekly_means as delivery_weekly_means_of
+from panelcast.operators.prepare import clean_feed
+from panelcast.operators.revisions import price_history
 from panelcast.plans.run import PanelRun
-from panelcast.sources import TableStore, read_csv_deliveries
+from panelcast.sources import CsvInputs, TableStore
 
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +84,13 @@ def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def panel_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which price held for each region and week from when to when, stored as a table, so that any earlier panel can be rebuilt."""
+    run = PanelRun.open(spark, data_dir)
+    arrivals = run.inputs.revisions.groupBy("delivery").agg(F.max("delivered_at").alias("arrived_at"))
+    return run.store.write(price_history(run.target_panel, run.delivery_means, arrivals), "panel_history")
+
+
 def fallback_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed regions with fewer than two merged rows; they get the fixed default price."""
     run = PanelRun.open(spark, data_dir)
@@ -98,19 +104,11 @@ def fallback_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_merged_panel(
-    spark: SparkSession, data_dir: str, base_csv: str, delivery_csvs: list[str], store: TableStore | None = None
+    spark: SparkSession, data_dir: str, base_csv: str | list[str], delivery_csvs: list[tuple[int, str]], store: TableStore | None = None
 ) -> DataFrame:
     """The merged target panel built from headed CSV files instead of tables, stored as a table.
 
-    Columns are bound by header name; listed delivery files that do not exist
-    are skipped; a delivery's priority is its place in ``delivery_csvs``.
-    The rules are those of the table-based merge.
+    ``delivery_csvs`` holds (delivery number, path) pairs; higher numbers win, wherever they stand
+    in the list, and paths that do not exist are skipped. The rules are those of the table-based merge.
     """
-    run = PanelRun.open(spark, data_dir, store=store)
-    base, deliveries = read_csv_deliveries(spark, base_csv, delivery_csvs)
-    incoming = as_delivery(weekly_mean(clean_feed(base, run.counties, run.cfg)))
-    if deliveries is not None:
-        incoming = incoming.unionByName(
-            delivery_weekly_means_of(deliveries, run.counties, run.cfg).select("delivery", "county", "week_start", "price")
-        )
-    return run.store.write(merge_panels(incoming), "csv_merged_panel")
+    return PanelRun(spark, CsvInputs(spark, data_dir, base_csv, delivery_csvs), store=store).merged

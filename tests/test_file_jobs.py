@@ -33,16 +33,13 @@ def test_csv_ingest_binds_by_header_and_skips_absent_files(spark, small_dir, tmp
     write_csv(spark.read.parquet(f"{small_dir}/market_prices.parquet"), f"{root}/base")
     revs = spark.read.parquet(f"{small_dir}/price_revisions.parquet")
     paths = []
-    for d in (1, 2, 3, 4):
+    for d in (4, 1, 2, 3):
         write_csv(revs.where(F.col("delivery") == d), f"{root}/d{d}")
-        paths.append(f"{root}/d{d}")
+        paths.append((d, f"{root}/d{d}"))
         if d == 2:
-            paths.append(f"{root}/never_arrived")
+            paths.append((5, f"{root}/never_arrived"))
     got = target.csv_merged_panel(spark, small_dir, f"{root}/base", paths, TableStore(spark, f"{root}/store"))
-    # The absent file keeps its place in the list, so deliveries 3 and 4 carry priorities 4 and 5.
-    want = target.revision_merge_job(spark, small_dir).withColumn(
-        "source", F.when(F.col("source") >= 3, F.col("source") + 1).otherwise(F.col("source"))
-    )
+    want = target.revision_merge_job(spark, small_dir)
     assert rows_of(got.select("county", "week_start", "price", "source")) == rows_of(want)
 
 

@@ -47,20 +47,20 @@ def test_csv_binds_by_header_and_reads_missing_markers(spark, tmp_path):
     ]
 
 
-def test_absent_delivery_is_skipped_and_priority_is_list_place(spark, tmp_path):
-    base = tmp_path / "base.csv"
-    base.write_text("County,Date,WholeSale,Commodity_Classification\nA,2024-12-30,1,White_Maize\n")
+def test_deliveries_keep_their_numbers_when_one_is_absent(spark, tmp_path):
     d2 = tmp_path / "d2.csv"
     d2.write_text("Commodity_Classification,County,Date,WholeSale\nWhite_Maize,A,2024-12-30,2\n")
-    _, deliveries = read_csv_deliveries(spark, str(base), [str(tmp_path / "absent.csv"), str(d2)])
-    assert [(r.delivery, r.wholesale) for r in deliveries.collect()] == [(2, "2")]
+    deliveries = read_csv_deliveries(spark, [(1, str(tmp_path / "absent.csv")), (7, str(d2))])
+    assert [(r.delivery, r.wholesale) for r in deliveries.collect()] == [(7, "2")]
+    assert read_csv_deliveries(spark, []).count() == 0
 
 
-def test_csv_files_with_another_column_order_are_refused(spark, tmp_path):
-    from panelcast.sources.csv_feed import read_csv_feed
-
-    (tmp_path / "a.csv").write_text("County,Date,WholeSale,Commodity_Classification\nX,2024-01-01,40,Dry_White_Maize\n")
-    (tmp_path / "b.csv").write_text("Date,County,Commodity_Classification,WholeSale\n2024-01-01,Y,Dry_White_Maize,41\n")
-    assert read_csv_feed(spark, f"{tmp_path}/b.csv").first().county == "Y"
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        read_csv_feed(spark, str(tmp_path)).collect()
+def test_every_csv_file_is_bound_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a b.csv").write_text("County,Date,WholeSale,Commodity_Classification\nX,2024-01-01 08:30:00,40,Dry_White_Maize\n")
+    (tmp_path / "b.csv").write_text('\ufeffDate,"Note\n, of two lines",County,Commodity_Classification,WholeSale\n2024-01-02,Z,Y,Dry_White_Maize,41\n', encoding="utf-8")
+    (tmp_path / "empty.csv").write_text("")
+    rows = sorted((r.county, r.obs_date.isoformat(), r.wholesale) for r in read_csv_feed(spark, str(tmp_path)).collect())
+    assert rows == [("X", "2024-01-01", "40"), ("Y", "2024-01-02", "41")]
+    (tmp_path / "c.csv").write_text("County,Date,Commodity_Classification\n")
+    with pytest.raises(MissingColumnsError, match="WholeSale"):
+        read_csv_feed(spark, str(tmp_path))
