@@ -8,7 +8,8 @@ mix takes the first `target` words of it. The stream is cut into blocks of about
 Blocks go to output shards down a splitting tree. At every node half of the shards draw
 their blocks without replacement from all blocks of the node, so the number from each source
 follows the multivariate hypergeometric distribution, and all quotas stay exact. The number
-of blocks depends on the configuration and the number of sources, never on the documents.
+of blocks depends on the configuration and the number of sources, never on the documents. Inside
+a shard, a seeded number for each copy gives the order of a local shuffle.
 Everything is DataFrame expressions.
 """
 
@@ -73,9 +74,10 @@ def assign_shards(targets: DataFrame, config: MixConfig) -> DataFrame:
 def mix_sources(docs: DataFrame, config: MixConfig = MixConfig(), id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
     """How often each document is in the mix, and in which shards.
 
-    Returns (id_column, size, source, source_size, target, copies, shards): size in words (null
+    Returns (id_column, size, source, source_size, target, copies, shards, places): size in words (null
     text: 0), target of the source in words, copies the number of times that the mix takes the
-    whole document (0 to max_repeats), shards one number for each copy. Repeated ids count as
+    whole document (0 to max_repeats), shards one number for each copy, and places a seeded random number
+    for each copy: a shard sorted by it is shuffled. Repeated ids count as
     documents of their own. An empty table gives an empty result. Reruns agree.
     """
     store = Workspace(docs.sparkSession, "mix")
@@ -100,4 +102,5 @@ def mix_sources(docs: DataFrame, config: MixConfig = MixConfig(), id_column: str
     joined = joined.withColumn("middle", middle).withColumn("copies", copies)
     block = lambda k: F.least(F.col("blocks") - 1, F.floor((F.col("middle") + k * F.col("source_size")) / F.col("target") * F.col("blocks"))).cast("int")
     chosen = F.when(F.col("copies") > 0, F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda k: F.get("shard_of", block(k)))).otherwise(F.array().cast("array<int>"))
-    return joined.select(F.col("id").alias(id_column), "size", "source", "source_size", "target", "copies", chosen.alias("shards"))
+    places = F.transform(chosen, lambda shard, k: F.xxhash64(F.lit(config.seed), F.lit("place"), F.col("id"), k))
+    return joined.select(F.col("id").alias(id_column), "size", "source", "source_size", "target", "copies", chosen.alias("shards"), places.alias("places"))

@@ -16,17 +16,17 @@ from pyspark.sql import functions as F
 from panelcast.llm.workspace import Workspace
 
 
-def url_keys(url: Column) -> Column:
-    """Everything that an entry can name to match a URL: its host, parent domains and path prefixes.
+def _host_and_path(url: Column) -> tuple[Column, Column]:
+    """The lower-cased host, and the parts of the path without empty ones. Scheme, user, port, query and fragment are left out."""
+    bare = F.regexp_replace(F.regexp_replace(F.trim(url), r"^[A-Za-z][A-Za-z0-9+.-]*://", ""), r"[?#].*$", "")
+    return F.lower(F.regexp_extract(bare, r"^(?:[^/@]*@)?([^/:@]+)", 1)), F.filter(F.split(F.regexp_extract(bare, r"^[^/]*/(.*)$", 1), "/"), lambda p: p != "")
 
-    Scheme, user, port, query and fragment are left out; the host is lower-cased. A URL without
-    a host has no keys.
-    """
-    bare = F.regexp_replace(F.regexp_replace(url, r"^[A-Za-z][A-Za-z0-9+.-]*://", ""), r"[?#].*$", "")
-    host = F.lower(F.regexp_extract(bare, r"^(?:[^/@]*@)?([^/:@]+)", 1))
+
+def url_keys(url: Column) -> Column:
+    """Everything that an entry can name to match a URL: its host, parent domains and path prefixes. A URL without a host has no keys."""
+    host, parts = _host_and_path(url)
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.concat_ws(".", F.slice(labels, k, F.size(labels))))
-    parts = F.filter(F.split(F.regexp_extract(bare, r"^[^/]*/(.*)$", 1), "/"), lambda p: p != "")
     paths = F.when(F.size(parts) > 0, F.transform(F.sequence(F.lit(1), F.size(parts)), lambda k: F.concat(host, F.lit("/"), F.concat_ws("/", F.slice(parts, 1, k))))).otherwise(F.array().cast("array<string>"))
     return F.when(F.length(host) > 0, F.array_distinct(F.concat(domains, paths))).otherwise(F.array().cast("array<string>"))
 
@@ -35,10 +35,13 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """(list, key, valid_from, valid_to) from dated entries (list, key, changed_at, added).
 
     An entry holds from an addition to the next removal, without end if there is none. At equal
-    times a removal counts before an addition. Hosts are lower-cased, paths keep their case. Entries with a null among these fields are left out.
+    times a removal counts before an addition. Entries are brought into the form of URL keys: a scheme,
+    port or closing slash makes no difference, hosts are lower-cased and paths keep their case. Entries
+    without a host, or with a null among these fields, are left out.
     """
-    key = F.concat(F.lower(F.regexp_extract("key", r"^[^/]*", 0)), F.regexp_extract("key", r"(?s)^[^/]*(.*)$", 1))
-    known = entries.dropna(subset=["list", "key", "changed_at", "added"]).select("list", key.alias("key"), "changed_at", "added").distinct()
+    host, parts = _host_and_path(F.col("key"))
+    key = F.when(host != "", F.concat_ws("/", host, parts))
+    known = entries.dropna(subset=["list", "key", "changed_at", "added"]).select("list", key.alias("key"), "changed_at", "added").where("key is not null").distinct()
     changes = Window.partitionBy("list", "key").orderBy("changed_at", "added")
     turns = known.withColumn("was", F.coalesce(F.lag("added").over(changes), F.lit(False))).where("added != was")
     return turns.withColumn("valid_to", F.lead("changed_at").over(changes)).where("added").select("list", "key", F.col("changed_at").alias("valid_from"), "valid_to")
