@@ -65,10 +65,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of the mix with the number of copies and their shards, which replace columns of these names."""
+    """Documents of the mix with the number of copies, their shards and places, which replace columns of these names."""
     rows, row = numbered(docs)
-    mixed = mix_sources(rows, id_column=row).where("copies > 0").select(row, "copies", "shards")
-    return rows.drop("copies", "shards").join(mixed, row).drop(row)
+    mixed = mix_sources(rows, id_column=row).where("copies > 0").select(row, "copies", "shards", "places")
+    return rows.drop("copies", "shards", "places").join(mixed, row).drop(row)
 
 
 STAGES = [
