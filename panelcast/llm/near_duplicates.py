@@ -15,8 +15,10 @@ threshold; linked documents form components, and the smallest id of each stays.
    and those rare ones that an inverted index of short lists shows them to share. Only pairs
    for which that could suffice are compared. So a bucket is never expanded into all its
    pairs, and no link is lost.
-5. Candidates are confirmed on signatures, then on full shingle sets, and joined into
-   components by alternating large-star and small-star steps.
+5. Pairs are first compared by short codes, four bits of each minimum. Only those that could
+   reach the threshold meet their full signatures and shingle sets, so texts assembled from the
+   same stock paragraphs cost little. Confirmed links are joined into components by alternating
+   large-star and small-star steps.
 """
 
 from __future__ import annotations
@@ -72,7 +74,14 @@ def _shingles(text: bytes | None, config: NearDuplicateConfig) -> np.ndarray:
 
 
 SKETCH = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("fingerprint", pa.binary()), ("bands", pa.list_(pa.int64()))])
-SHINGLES = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("minima", pa.binary()), ("shingles", pa.list_(pa.int64()))])
+SHINGLES = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("code", pa.list_(pa.int64())), ("minima", pa.binary()), ("shingles", pa.list_(pa.int64()))])
+
+
+def code_of(low: np.ndarray) -> np.ndarray:
+    """Four bits of every minimum, sixteen minima in each number."""
+    bits = np.zeros(-(-len(low) // 16) * 16, np.uint64)
+    bits[: len(low)] = (low * np.uint32(0x9E3779B1)) >> np.uint32(28)
+    return (bits.reshape(-1, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))).sum(axis=1, dtype=np.uint64).view(np.int64)
 
 
 def _sketches(config: NearDuplicateConfig):
@@ -100,18 +109,38 @@ def _full_sets(config: NearDuplicateConfig):
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), utf8_values(batch.column(1)), strict=True):
                 shingles = _shingles(text, config)
-                rows.append((doc, len(shingles), minima(shingles, family).tobytes(), shingles.view(np.int64)))
+                low = minima(shingles, family)
+                rows.append((doc, len(shingles), code_of(low), low.tobytes(), shingles.view(np.int64)))
             yield record_batch(rows, SHINGLES)
 
     return run
 
 
+def least_equal(config: NearDuplicateConfig, chance: float = 0) -> float:
+    """Equal minima that a pair at the threshold has at least, if others are equal by `chance`.
+
+    Six standard deviations below the mean: no real link is turned away here.
+    """
+    count, share = config.bands * config.band_rows, config.percent / 100
+    share += (1 - share) * chance
+    return count * share - 6 * (count * share * (1 - share)) ** 0.5
+
+
+def _codes_agree(config: NearDuplicateConfig) -> Column:
+    """Whether the codes of two texts, `code_a` and `code_b`, have enough equal parts."""
+    count = config.bands * config.band_rows
+    differ = F.lit(0)
+    for k in range(-(-count // 16)):
+        bits = F.get("code_a", F.lit(k)).bitwiseXOR(F.get("code_b", F.lit(k)))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        differ += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return differ <= count - least_equal(config, 1 / 16)
+
+
 def _linked(config: NearDuplicateConfig):
     """Keep the pairs whose signatures, then whole sets, confirm the similarity."""
-    count = config.bands * config.band_rows
-    share = config.percent / 100
-    # Six standard deviations below the threshold: no real link is turned away here.
-    least = count * share - 6 * (count * share * (1 - share)) ** 0.5
+    least = least_equal(config)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,10 +157,19 @@ def _linked(config: NearDuplicateConfig):
     return run
 
 
+def _side(sets: DataFrame, side: str, *columns: str) -> DataFrame:
+    return sets.select(F.col("id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns))
+
+
+def likely_pairs(pairs: DataFrame, sets: DataFrame, config: NearDuplicateConfig) -> DataFrame:
+    """The pairs (a, b) whose codes agree."""
+    return pairs.join(_side(sets, "a", "code"), "a").join(_side(sets, "b", "code"), "b").where(_codes_agree(config)).select("a", "b")
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, config: NearDuplicateConfig) -> DataFrame:
-    a = sets.select(F.col("id").alias("a"), F.col("minima").alias("minima_a"), F.col("shingles").alias("shingles_a"))
-    b = sets.select(F.col("id").alias("b"), F.col("minima").alias("minima_b"), F.col("shingles").alias("shingles_b"))
-    return pairs.join(a, "a").join(b, "b").mapInArrow(_linked(config), "a long, b long")
+    """The pairs (a, b) that are linked; only likely ones may come here, as each meets two full sets."""
+    full = ("minima", "shingles")
+    return pairs.join(_side(sets, "a", *full), "a").join(_side(sets, "b", *full), "b").mapInArrow(_linked(config), "a long, b long")
 
 
 def _may_link(config: NearDuplicateConfig, most: Column) -> Column:
@@ -156,14 +194,14 @@ def _pairs_apart(buckets: DataFrame, sets: DataFrame, store: Workspace, config:
     frequent = postings.where(F.col("texts") > config.rare_texts).groupBy("id").agg(F.count("*").alias("frequent"))
 
     shared = buckets.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
-    a, b = _two_sides(store.put("bounds", buckets.join(frequent, "id").join(shared, "id")), "bucket")
+    a, b = _two_sides(store.put("bounds", buckets.join(frequent, "id").join(shared, "id").join(sets.select("id", "code"), "id")), "bucket")
     once = F.col("bucket") == F.array_min(F.array_intersect("buckets_a", "buckets_b"))
-    by_bucket = a.join(b, "bucket").where((F.col("component_a") < F.col("component_b")) & _may_link(config, F.least("frequent_a", "frequent_b")) & once)
+    by_bucket = a.join(b, "bucket").where((F.col("component_a") < F.col("component_b")) & _may_link(config, F.least("frequent_a", "frequent_b")) & _codes_agree(config) & once)
     rare = postings.where(F.col("texts") <= config.rare_texts).join(frequent, "id", "left").select("shingle", "id", "n", "component", F.coalesce("frequent", F.lit(0)).alias("frequent"))
     a, b = _two_sides(rare, "shingle")
     common = a.join(b, "shingle").where("component_a < component_b").groupBy("id_a", "id_b", "n_a", "n_b").agg((F.count("*") + F.least(F.first("frequent_a"), F.first("frequent_b"))).alias("most"))
-    by_shingle = common.where(_may_link(config, F.col("most")))
-    return by_bucket.select("id_a", "id_b").union(by_shingle.select("id_a", "id_b")).distinct().toDF("a", "b")
+    by_shingle = common.where(_may_link(config, F.col("most"))).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    return by_bucket.select("id_a", "id_b").union(likely_pairs(by_shingle, sets, config)).distinct().toDF("a", "b")
 
 
 def near_duplicates(docs: DataFrame, config: NearDuplicateConfig = NearDuplicateConfig(), id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -184,7 +222,7 @@ def near_duplicates(docs: DataFrame, config: NearDuplicateConfig = NearDuplicate
     banded = classes.select("id", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1").select("bucket")
     buckets = store.put("buckets", banded.join(shared, "bucket"))
-    sets = store.put("sets", texts.join(buckets.select("id").distinct(), "id").mapInArrow(_full_sets(config), "id long, n long, minima binary, shingles array<long>"))
+    sets = store.put("sets", texts.join(buckets.select("id").distinct(), "id").mapInArrow(_full_sets(config), "id long, n long, code array<long>, minima binary, shingles array<long>"))
 
     own = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("texts"), F.min("id").alias("id")).where("texts = 1").groupBy("id").agg(F.count("*").alias("own"))
     sizes = sets.select("id", "n").join(own, "id", "left").select("id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared")).where(F.col("shared") * 100 >= F.col("n") * config.percent)
@@ -193,7 +231,7 @@ def near_duplicates(docs: DataFrame, config: NearDuplicateConfig = NearDuplicate
     centre = members.groupBy("bucket").agg(F.min(F.struct((1 - F.col("shared") / F.col("n")).alias("own"), F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("shared").alias("shared_b"))).alias("centre"))
     centres = store.put("centres", centre.select("bucket", "centre.*").drop("own"))
     stars = members.select("bucket", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("shared").alias("shared_a")).join(centres, "bucket").where((F.col("a") != F.col("b")) & _may_link(config, F.least("shared_a", "shared_b"))).select("a", "b").distinct()
-    links = store.put("star_links", _confirm(stars, sets, config))
+    links = store.put("star_links", _confirm(likely_pairs(stars, sets, config), sets, config))
     joined = store.put("joined", connected_components(links, store, "star"))
 
     placed = members.join(joined.withColumnRenamed("node", "id"), "id", "left").select("bucket", "id", "n", F.coalesce("component", "id").alias("component"))

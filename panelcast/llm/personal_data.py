@@ -3,15 +3,18 @@
 E-mail addresses, IP addresses, payment cards and international phone numbers have known
 forms. They also seed a bootstrap: the words before seeds give lexical patterns (such as
 "phone:" or "my card"), and strings of digits or spelled-out addresses after the same words are
-instances without a known form. Patterns and instances make a graph. In each round a pattern
-scores by the share of its distinct instances that are trusted, and an instance by its best
-patterns; instances that pass the threshold become trusted. Patterns need several distinct
-seeds, so ordinary words that happen to stand before an address learn nothing.
+instances without a known form. Patterns and instances make a graph. Each round derives the
+patterns anew from all instances trusted so far: a pattern stands for a kind if several distinct
+trusted instances follow it and nearly all of them are of that kind. What is not known yet is
+no evidence against it, as long as the trusted instances are a fair part of all that follow:
+a number after an ordinary word such as "about" learns nothing from the few phones there.
+Instances that a pattern introduces become trusted and may give further patterns.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,8 +39,12 @@ _CANDIDATE = re.compile(r"[0-9](?:[ ().-]{0,2}[0-9]){5,}+|[A-Za-z0-9._-]{1,64} ?
 @dataclass(frozen=True)
 class BootstrapConfig:
     rounds: int = 3
-    min_seeds: int = 5
-    min_score: float = 0.8
+    #: Distinct trusted instances that a pattern needs.
+    min_trusted: int = 5
+    #: Smallest share of one kind among the trusted instances of a pattern.
+    min_agreement: float = 0.8
+    #: Smallest share of that kind among all instances of a pattern, the unknown ones included.
+    min_share: float = 0.3
 
 
 def _luhn(digits: str) -> bool:
@@ -71,14 +78,22 @@ def known_forms(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _contexts(text: str, start: int) -> list[str]:
-    """Lexical patterns of a place: the last word before it, and the last two."""
-    before = text[max(0, start - 80) : start].lower().split()[-2:]
-    return [" ".join(before[-n:]) for n in range(1, len(before) + 1)]
+def _contexts(text: str, places: list[tuple[int, int]]) -> dict[int, list[int]]:
+    """Lexical patterns of each place, by its start: the last word before it, and the last two, as hashes.
+
+    Words are taken from the stretch since the last place that ended before. So an identifier is
+    never part of a pattern, and the text is read once however many places it has.
+    """
+    ends, found = sorted(end for _, end in places), {}
+    for start in {start for start, _ in places}:
+        k = bisect_right(ends, start)
+        before = text[ends[k - 1] if k else 0 : start].lower().split()[-2:]
+        found[start] = [xxhash.xxh3_64_intdigest(" ".join(before[-n:])) - 2**63 for n in range(1, len(before) + 1)]
+    return found
 
 
-SPAN = "struct<kind:string,start:int,end:int,instance:bigint,patterns:array<string>>"
-_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("instance", pa.int64()), ("patterns", pa.list_(pa.string()))])
+SPAN = "struct<kind:string,start:int,end:int,instance:bigint,patterns:array<bigint>>"
+_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("instance", pa.int64()), ("patterns", pa.list_(pa.int64()))])
 SPANS = pa.schema([("id", pa.int64()), ("spans", pa.list_(_SPAN))])
 
 
@@ -95,26 +110,29 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     taken.pop(0)
                 if not taken or taken[0][0] >= m.end():
                     spans.append((None, m.start(), m.end()))
-            rows.append((doc, [{"kind": kind, "start": a, "end": b, "instance": xxhash.xxh3_64_intdigest(text[a:b]) - 2**63, "patterns": _contexts(text, a)} for kind, a, b in spans]))
+            patterns = _contexts(text, [(a, b) for _, a, b in spans])
+            rows.append((doc, [{"kind": kind, "start": a, "end": b, "instance": xxhash.xxh3_64_intdigest(text[a:b]) - 2**63, "patterns": patterns[a]} for kind, a, b in spans]))
         yield record_batch(rows, SPANS)
 
 
 def _bootstrap(spans: DataFrame, store: Workspace, config: BootstrapConfig) -> DataFrame:
     """(instance, learned): candidates that trusted patterns introduce, with their kind."""
-    edges = spans.select("kind", "instance", F.explode("patterns").alias("pattern")).distinct()
-    seeds = F.count_distinct(F.when(F.col("kind").isNotNull(), F.col("instance")))
-    useful = store.put("useful", edges.groupBy("pattern").agg(seeds.alias("seeds"), F.count_if(F.col("kind").isNull()).alias("open")).where((F.col("seeds") >= config.min_seeds) & (F.col("open") > 0)).select("pattern"))
-    edges = store.put("edges", edges.join(useful, "pattern"))
-    trusted = edges.where("kind is not null").select("instance", "kind").distinct()
-    learned = None
+    edges = spans.select("kind", "instance", F.explode("patterns").alias("pattern")).groupBy("pattern", "instance").agg(F.max("kind").alias("kind"))
+    edges = store.put("all_edges", edges)
+    # Only patterns before unknown instances can teach, or learn from a later round.
+    sizes = edges.groupBy("pattern").agg(F.count("*").alias("instances"), F.count_if(F.col("kind").isNull()).alias("unknown"))
+    sizes = sizes.where((F.col("unknown") > 0) & (F.col("instances") >= config.min_trusted)).drop("unknown")
+    edges = store.put("edges", edges.join(sizes, "pattern"))
+    learned = edges.where("false").select("instance", F.col("kind").alias("learned"))
     for k in range(config.rounds):
-        sizes = store.put(f"sizes_{k}", edges.groupBy("pattern").agg(F.count_distinct("instance").alias("instances")))
-        votes = edges.select("pattern", "instance").join(trusted.withColumnRenamed("kind", "learned"), "instance").groupBy("pattern", "learned").agg(F.count_distinct("instance").alias("trusted"))
-        scores = votes.join(sizes, "pattern").select("pattern", "learned", (F.col("trusted") / F.col("instances")).alias("score")).where(F.col("score") >= config.min_score)
-        scores = store.put(f"scores_{k}", scores)
-        best = edges.where("kind is null").join(scores, "pattern").groupBy("instance").agg(F.max(F.struct("score", "learned")).alias("best"))
+        trusted = edges.join(learned, "instance", "left").select("pattern", "instances", F.coalesce("kind", "learned").alias("learned")).where("learned is not null")
+        votes = trusted.groupBy("pattern", "instances", "learned").agg(F.count("*").alias("votes"))
+        totals = votes.groupBy("pattern", "instances").agg(F.sum("votes").alias("trusted"), F.max(F.struct("votes", "learned")).alias("best"))
+        votes, share = F.col("best.votes"), F.col("best.votes") / F.col("instances")
+        good = (votes >= config.min_trusted) & (votes >= config.min_agreement * F.col("trusted")) & (share >= config.min_share)
+        patterns = store.put(f"patterns_{k}", totals.where(good).select("pattern", F.struct(share.alias("share"), F.col("best.learned").alias("learned")).alias("best")))
+        best = edges.where("kind is null").join(patterns, "pattern").groupBy("instance").agg(F.max("best").alias("best"))
         learned = store.put(f"learned_{k}", best.select("instance", F.col("best.learned").alias("learned")))
-        trusted = edges.where("kind is not null").select("instance", "kind").union(learned).distinct()
     return learned
 
 

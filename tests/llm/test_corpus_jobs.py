@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from panelcast.llm import near_duplicates as near_duplicate_steps
 from panelcast.llm.benchmark_leaks import benchmark_leaks, edit_distance
 from panelcast.llm.components import connected_components
 from panelcast.llm.near_duplicates import NearDuplicateConfig, near_duplicates
@@ -63,6 +64,21 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_texts_of_stock_paragraphs_meet_few_full_sets(spark, monkeypatch):
+    """Any two of these texts share paragraphs that many others have too, yet few are near-duplicates."""
+    draw, met = random.Random(8), []
+    stock = [words(draw, 40) for _ in range(24)]
+    rows = [(k, " ".join(w for part in draw.sample(stock, 8) for w in part), "s") for k in range(400)]
+    rows += [(1000 + k, rows[k][1] + " one more", "s") for k in range(5)]
+    confirm = near_duplicate_steps._confirm
+    monkeypatch.setattr(near_duplicate_steps, "_confirm", lambda pairs, *rest: met.append(pairs.count()) or confirm(pairs, *rest))
+    found = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, DOCS)).collect()}
+    sets = {doc: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for doc, w in ((doc, text.split()) for doc, text, _ in rows)}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert found == components(sets, links)
+    assert len(links) <= sum(met) <= 4 * len(rows)  # of more than 80,000 pairs
+
+
 def test_copies_with_a_null_id_leave_the_others_linked(spark):
     text = " ".join(words(random.Random(3), 60))
     rows = [(None, text, "s"), (5, text, "s"), (6, text, "s"), (7, text + " end", "s")]
