@@ -8,9 +8,9 @@ the raw rows. Each micro-batch emits the keys it changed (update mode), and a
 ``foreachBatch`` step upserts them into a stored table.
 
 Restart safety: the checkpoint folder keeps source offsets and aggregation
-state. Every upsert writes the table version numbered after its batch from
-the version before it, overwriting that version if the batch is replayed, so
-a replayed batch rewrites the same rows and nothing is lost or counted twice.
+state. A replayed batch carries the same means as before. The merged panel takes
+them in without effect; the other tables are written as the version numbered after
+the batch, from the version before it. So nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from panelcast.operators import forecast as fc
 from panelcast.operators import recent, revisions
 from panelcast.operators.prepare import clean_feed, mean_price
 from panelcast.plans.forecasting import naive_forecasts
+from panelcast.plans.upkeep import stored_panel, take_in
 from panelcast.sources import PanelInputs, TableStore
 
 
@@ -92,18 +93,21 @@ def revision_upsert_stream(
     The stored panel starts as the base weekly panel of the target feed
     (source 0). A delivery's weekly mean spans all its rows seen so far, in
     any number of batches; per region and week the highest delivery number wins.
+    Each batch rewrites only the quarters of the panel that it touches.
     """
     inputs = PanelInputs.from_dir(spark, data_dir)
-    name = "merged_stream_panel"
-    _seed_merged(store, inputs, cfg, name)
+    panel = stored_panel(store, "merged_stream_panel")
+    if not panel.exists():
+        weekly_means = clean_feed(inputs.market, inputs.counties, cfg).groupBy("county", "week_start").agg(mean_price().alias("price"))
+        panel.replace(revisions.merge_panels(revisions.as_delivery(weekly_means)))
     weekly = _delivery_stream(spark, inputs, source_dir, schema, max_files_per_trigger, cfg)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        before = _version_before(store, name, batch_id)
-        store.write(revisions.merge_panels(batch, before), name, version=batch_id + 1)
+        # The batch is read twice, for the quarters it touches and for its rows; a replayed one changes nothing.
+        take_in(panel, store.write(batch, "merged_stream_batch", version=batch_id))
 
-    _run(weekly.writeStream.outputMode("update").foreachBatch(upsert), f"{store.root}/_checkpoints/{name}")
-    return store.read(name)
+    _run(weekly.writeStream.outputMode("update").foreachBatch(upsert), f"{store.root}/_checkpoints/{panel.name}")
+    return panel.read()
 
 
 def forecast_refresh_stream(
