@@ -35,8 +35,6 @@ class KernelConfig:
     texts_per_language: int = 400
     landmarks_per_language: int = 60
     ridge: float = 1e-2
-    #: Groups in which the texts of a language are first chosen.
-    slices: int = 256
     #: Presences are taken over stretches of so many characters and averaged, so long texts do not fill all places.
     stretch: int = 2000
 
@@ -93,15 +91,16 @@ def fit(labelled: DataFrame, config: KernelConfig = KernelConfig()) -> LanguageM
 
     Takes at most `texts_per_language` texts of each language, chosen by a hash of id and text,
     so the driver holds a bounded sample. Rows without text, letters or language are left out.
-    The choice is made over hashes alone, first in slices and then by language, so that a language
-    with most of the texts is no load for one task; only the chosen texts are fetched.
+    The choice is made over hashes alone: they are spread evenly, so a bound set by the number of
+    texts of a language leaves about twice the wanted ones, and no task gets a whole language.
     """
     rows = labelled.where("text is not null and lang is not null").withColumn("key", F.xxhash64("id", "text"))
-    first = lambda df, *group: df.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("key"))).where(F.col("place") <= config.texts_per_language)
-    sliced = rows.select("lang", "key", F.pmod("key", F.lit(config.slices)).alias("slice"))
-    chosen = first(first(sliced, "lang", "slice").select("lang", "key"), "lang")
-    # A repeated row fills several places, each with the same text.
-    sample = rows.join(chosen, ["lang", "key"]).groupBy("lang", "place").agg(F.first("text").alias("text"))
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("key").alias("size"))
+    low = F.pmod("key", F.lit(2**31)) < 2**32 * config.texts_per_language / F.col("size")
+    few = rows.select("lang", "key").join(sizes, "lang").where(low).select("lang", "key").distinct()
+    chosen = few.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("key"))).where(F.col("place") <= config.texts_per_language)
+    # As small as the sample that the driver receives below.
+    sample = rows.join(F.broadcast(chosen), ["lang", "key"]).groupBy("lang", "place").agg(F.first("text").alias("text"))
 
     def presences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         letters = letter_table()
