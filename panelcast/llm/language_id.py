@@ -97,7 +97,8 @@ def fit(labelled: DataFrame, config: KernelConfig = KernelConfig()) -> LanguageM
     rows = labelled.where("text is not null and lang is not null").withColumn("key", F.xxhash64("id", "text"))
     sizes = rows.groupBy("lang").agg(F.approx_count_distinct("key").alias("size"))
     low = F.pmod("key", F.lit(2**31)) < 2**32 * config.texts_per_language / F.col("size")
-    few = rows.select("lang", "key").join(sizes, "lang").where(low).select("lang", "key").distinct()
+    # One row a language, like the columns of the model.
+    few = rows.select("lang", "key").join(F.broadcast(sizes), "lang").where(low).select("lang", "key").distinct()
     chosen = few.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("key"))).where(F.col("place") <= config.texts_per_language)
     # As small as the sample that the driver receives below.
     sample = rows.join(F.broadcast(chosen), ["lang", "key"]).groupBy("lang", "place").agg(F.first("text").alias("text"))
