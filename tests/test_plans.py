@@ -70,6 +70,26 @@ def test_target_panel_needs_only_its_own_tables(spark, small_dir, tmp_path):
     assert target.target_panel_job(spark, str(tmp_path)).count() == target.target_panel_job(spark, small_dir).count()
 
 
+@pytest.fixture(scope="module")
+def panel(spark, tmp_path_factory):
+    """A stored panel whose file is far below the size that the planner broadcasts."""
+    path = str(tmp_path_factory.mktemp("panel") / "panel")
+    weeks = spark.range(40_000).selectExpr("concat('r', id % 400) as county", "date_add(date'2024-01-01', cast(7 * (id div 400) as int)) as week_start", "1.0D as price")
+    weeks.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def test_panels_of_small_files_are_not_sent_whole_to_the_driver(spark, panel):
+    from panelcast.config import DEFAULT_CONFIG
+    from panelcast.operators import features as feat
+    from panelcast.operators import impute, recent
+
+    neighbors = spark.range(400).selectExpr("concat('r', id) as county", "concat('r', (id + 1) % 400) as neighbor")
+    dense = impute.impute_aux(panel, panel.select("county", "week_start"), neighbors).result
+    for df in (feat.feature_table(panel, dense), recent.history_summary(panel, DEFAULT_CONFIG)):
+        assert "SortMergeJoin" in plan(df) and "Broadcast" not in plan(df)
+
+
 def test_many_forecast_dates(spark):
     from panelcast.operators import forecast
 
