@@ -57,7 +57,8 @@ def aux_weekly_mean_stream(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         before = _version_before(store, name, batch_id)
-        changed = batch.select("county", "week_start", "price")
+        # Stored first: each further use of a batch would update the running means again.
+        changed = store.write(batch.select("county", "week_start", "price"), f"{name}_batch", version=batch_id)
         kept = before.join(changed.select("county", "week_start"), ["county", "week_start"], "left_anti")
         store.write(kept.unionByName(changed), name, version=batch_id + 1)
 

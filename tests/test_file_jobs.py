@@ -8,6 +8,7 @@ files arriving in chunks.
 import uuid
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelcast.plans import auxiliary, forecasting, target
@@ -121,3 +122,18 @@ def test_naive_submission_csv_has_header_and_order(spark, small_dir):
     by_id = {r.ID: (r.forecast_date, rank[r.county]) for r in rows}
     assert sorted(written) == sorted(by_id)
     assert written == sorted(written, key=lambda i: by_id[i])
+
+
+@pytest.mark.parametrize("job, table", [(aux_weekly_mean_stream, "ministry_prices")])
+def test_no_table_works_out_a_batch_twice(spark, small_dir, tmp_path, job, table):
+    uses = []
+
+    class Watched(TableStore):
+        def write(self, df, *args, **options):
+            uses.append(df._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD"))
+            return super().write(df, *args, **options)
+
+    rows = spark.read.parquet(f"{small_dir}/{table}.parquet")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/source")
+    job(spark, small_dir, f"{tmp_path}/source", Watched(spark, f"{tmp_path}/store"), rows.schema)
+    assert max(uses) == 1
