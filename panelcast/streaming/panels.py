@@ -141,6 +141,7 @@ def forecast_refresh_stream(
     weekly = _delivery_stream(spark, inputs, source_dir, schema, max_files_per_trigger, cfg)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
+        batch = store.write(batch, f"{panel_name}_batch", version=batch_id)
         before = _version_before(store, panel_name, batch_id)
         panel = store.write(revisions.merge_panels(batch, before), panel_name, version=batch_id + 1)
         touched = counties.join(batch.select("county").distinct(), "county", "left_semi")

@@ -124,7 +124,7 @@ def test_naive_submission_csv_has_header_and_order(spark, small_dir):
     assert written == sorted(written, key=lambda i: by_id[i])
 
 
-@pytest.mark.parametrize("job, table", [(aux_weekly_mean_stream, "ministry_prices")])
+@pytest.mark.parametrize("job, table", [(aux_weekly_mean_stream, "ministry_prices"), (forecast_refresh_stream, "price_revisions")])
 def test_no_table_works_out_a_batch_twice(spark, small_dir, tmp_path, job, table):
     uses = []
 
