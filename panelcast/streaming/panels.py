@@ -7,6 +7,10 @@ state holds one running mean per key, so it grows with the panel, not with
 the raw rows. Each micro-batch emits the keys it changed (update mode), and a
 ``foreachBatch`` step upserts them into a stored table.
 
+Every batch opens and saves all partitions of the state, however few keys it changes. So
+``state_partitions`` should follow the size of the state; by default it is the session's
+number of shuffle partitions.
+
 Restart safety: the checkpoint folder keeps source offsets and aggregation
 state. A replayed batch carries the same means as before. The merged panel takes
 them in without effect; the other tables are written as the version numbered after
@@ -33,8 +37,16 @@ def _version_before(store: TableStore, name: str, batch_id: int) -> DataFrame:
     return store.read(name, versions[-1])
 
 
-def _run(query_writer, checkpoint: str) -> None:
-    query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(changed: DataFrame, upsert, checkpoint: str, state_partitions: int | None) -> None:
+    """Take in all files that have arrived; a checkpoint keeps the number of partitions that it began with."""
+    conf, name = changed.sparkSession.conf, "spark.sql.shuffle.partitions"
+    writer = changed.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    before = conf.get(name)
+    conf.set(name, state_partitions or before)
+    try:
+        query = writer.trigger(availableNow=True).start()  # works on its own copy of the settings
+    finally:
+        conf.set(name, before)
     query.awaitTermination()
 
 
@@ -46,6 +58,7 @@ def aux_weekly_mean_stream(
     schema,
     max_files_per_trigger: int = 1,
     cfg: ForecastConfig = DEFAULT_CONFIG,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Maintain the auxiliary weekly mean panel from ministry feed files; returns the stored panel."""
     inputs = PanelInputs.from_dir(spark, data_dir)
@@ -62,7 +75,7 @@ def aux_weekly_mean_stream(
         kept = before.join(changed.select("county", "week_start"), ["county", "week_start"], "left_anti")
         store.write(kept.unionByName(changed), name, version=batch_id + 1)
 
-    _run(weekly.writeStream.outputMode("update").foreachBatch(upsert), f"{store.root}/_checkpoints/{name}")
+    _run(weekly, upsert, f"{store.root}/_checkpoints/{name}", state_partitions)
     return store.read(name)
 
 
@@ -88,6 +101,7 @@ def revision_upsert_stream(
     schema,
     max_files_per_trigger: int = 1,
     cfg: ForecastConfig = DEFAULT_CONFIG,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Upsert revision deliveries into the stored merged panel as their files arrive; returns the panel.
 
@@ -107,7 +121,7 @@ def revision_upsert_stream(
         # The batch is read twice, for the quarters it touches and for its rows; a replayed one changes nothing.
         take_in(panel, store.write(batch, "merged_stream_batch", version=batch_id))
 
-    _run(weekly.writeStream.outputMode("update").foreachBatch(upsert), f"{store.root}/_checkpoints/{panel.name}")
+    _run(weekly, upsert, f"{store.root}/_checkpoints/{panel.name}", state_partitions)
     return panel.read()
 
 
@@ -119,6 +133,7 @@ def forecast_refresh_stream(
     schema,
     max_files_per_trigger: int = 1,
     cfg: ForecastConfig = DEFAULT_CONFIG,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the model-free forecast table current while deliveries arrive; returns the stored forecasts.
 
@@ -149,5 +164,5 @@ def forecast_refresh_stream(
         kept = previous.join(touched.select("county"), "county", "left_anti")
         store.write(kept.unionByName(forecasts_for(panel, touched)), fc_name, version=batch_id + 1)
 
-    _run(weekly.writeStream.outputMode("update").foreachBatch(refresh), f"{store.root}/_checkpoints/{fc_name}")
+    _run(weekly, refresh, f"{store.root}/_checkpoints/{fc_name}", state_partitions)
     return store.read(fc_name)
