@@ -1,6 +1,7 @@
 import datetime as dt
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,16 @@ def test_coverage_threshold_is_strictly_more_than_30_percent(spark):
     assert out == {"ok": (3, False), "sparse": (4, True)}
 
 
+def test_price_ratios_take_more_tasks_for_more_regions(spark, monkeypatch):
+    monkeypatch.setattr(geo, "_RATIO_ROWS", 1000)
+    for regions, tasks in ((10, 3), (100, 27)):
+        near = spark.range(regions).selectExpr("cast(id as string) as county", "cast(id + 1 as string) as neighbor")
+        dense = spark.createDataFrame([("1", dt.date(2022, 1, 3), 2.0)], "county string, week_start date, aux_price double")
+        plan = geo.neighbor_ratio(dense, near, approximate=True)._jdf.queryExecution().optimizedPlan().toString()
+        # Both sides of both joins, and the medians.
+        assert len(re.findall(rf"RepartitionByExpression .*, {tasks}\b", plan)) == 5
+
+
 def test_neighbor_ratio_needs_eleven_shared_weeks(spark):
     nn = spark.createDataFrame([("A", "B"), ("C", "D")], "county string, neighbor string")
     own = [2.0 * (i + 1) for i in range(11)]
