@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from panelcast.llm.words import join_hashes, record_batch, utf8_values, word_has
 from panelcast.llm.workspace import Workspace
 
 _UPPER, _STOPS = bytes(range(65, 91)), b".,;:!?\x0b\x0c\r"
+_BATCH_ROWS = 20_000
 _CLEAN = bytes.maketrans(_UPPER + _STOPS + b"\t", _UPPER.lower() + b"\n" * len(_STOPS) + b" ")
 
 
@@ -165,9 +167,11 @@ def _suffixes(config: PhraseConfig, shared):
             group = np.maximum(np.searchsorted(prefixes.firsts, pairs[at], side="right") - 1, 0)
             third = np.where(size > 2, hashes[np.minimum(at + 2, len(hashes) - 1)], np.uint64(0))
             part = third % prefixes.parts[group].astype(np.uint64) if len(group) else group
-            texts = [b" ".join(words[a : a + s]).decode("utf-8", "replace") for a, s in zip(at.tolist(), size.tolist(), strict=True)]
-            columns = [group.astype(np.int32), part.astype(np.int32), [lang] * len(at), texts, times]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, SUFFIXES.types, strict=True)], schema=SUFFIXES)
+            for first in range(0, len(at), _BATCH_ROWS):
+                some = slice(first, first + _BATCH_ROWS)
+                texts = [b" ".join(words[a : a + s]).decode("utf-8", "replace") for a, s in zip(at[some].tolist(), size[some].tolist(), strict=True)]
+                columns = [group[some].astype(np.int32), part[some].astype(np.int32), [lang] * len(texts), texts, times[some]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, SUFFIXES.types, strict=True)], schema=SUFFIXES)
 
     return run
 
@@ -179,18 +183,16 @@ def _subtrees(config: PhraseConfig):
     """Totals of the nodes of one group's suffix trees, from the leaves up."""
 
     def run(table: pa.Table) -> pa.Table:
-        levels: list[Counter] = [Counter() for _ in range(config.max_words + 1)]
-        for lang, suffix, n in zip(*(table[c].to_pylist() for c in ("lang", "suffix", "n")), strict=True):
-            levels[suffix.count(" ") + 1][lang, suffix] += n
-        rows = []
+        rows = table.select(["lang", "suffix", "n"]).rename_columns(PHRASES.names)
+        size = pc.add(pc.count_substring(rows["phrase"], " "), 1)
+        above, found = PHRASES.empty_table(), []
         for depth in range(config.max_words, 1, -1):
-            for (lang, phrase), n in levels[depth].items():
-                if depth > 2:
-                    levels[depth - 1][lang, phrase.rpartition(" ")[0]] += n
-                # The total of a pair may be spread over several groups.
-                if depth == 2 or n >= config.min_count:
-                    rows.append((lang, phrase, n))
-        return pa.Table.from_batches([record_batch(rows, PHRASES)])
+            nodes = pa.concat_tables([above, rows.filter(pc.equal(size, depth)).cast(PHRASES)])
+            nodes = nodes.group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")]).select(["lang", "phrase", "n_sum"]).rename_columns(PHRASES.names)
+            # The total of a pair may be spread over several groups.
+            found.append(nodes if depth == 2 else nodes.filter(pc.greater_equal(nodes["n"], config.min_count)))
+            above = nodes.set_column(1, "phrase", pc.replace_substring_regex(nodes["phrase"], " [^ ]*$", ""))
+        return pa.concat_tables(found)
 
     return run
 

@@ -2,9 +2,12 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
-from panelcast.llm.phrase_mining import PhraseConfig, mine_phrases
+import pyarrow as pa
+
+from panelcast.llm.phrase_mining import PhraseConfig, _subtrees, mine_phrases
 
 LOWER = {code: code + 32 for code in range(65, 91)}
 
@@ -49,3 +52,14 @@ def test_phrases_equal_a_full_count(spark):
 def test_no_texts_give_no_phrases(spark):
     assert mine_phrases(spark.createDataFrame([], "text string, lang string")).count() == 0
     assert mine_phrases(spark.createDataFrame([(None, None), ("one two", "en")], "text string, lang string")).count() == 0
+
+
+def test_a_group_is_counted_without_an_object_for_each_suffix():
+    suffixes = [f"w{k % 50} of w{k}" for k in range(50_000)]
+    table = pa.table({"lang": ["en"] * len(suffixes), "suffix": suffixes, "n": [2] * len(suffixes)})
+    tracemalloc.start()
+    counted = _subtrees(PhraseConfig())(table)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sorted(counted.to_pylist(), key=str) == sorted(({"lang": "en", "phrase": f"w{k} of", "n": 2000} for k in range(50)), key=str)
+    assert peak < 3_000_000
