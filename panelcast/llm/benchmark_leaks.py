@@ -1,10 +1,10 @@
 """Benchmark items that leaked into documents, found by edit distance.
 
-A copy with edits still shares words with its item, in the same order and at nearly the same
-distances. Every word that is rare in the benchmark, and every rare pair of its common words,
-votes for the place where the item would start in the text. Two votes that agree, or four
-words in a row, line the item up with the text. There the closest run of words is found by
-exact edit distance, so that lost and added spaces count as single edits.
+An item is covered by short runs of bytes that do not overlap, more of them than a copy may have
+edits. An edit spoils at most one run, so every copy keeps some of them, at nearly the same
+distances. Only where a text has enough runs of an item in step can a copy stand. There the closest run
+of words is found by exact edit distance, so that lost and added spaces count as single edits.
+No copy within the allowed distance is lost, however common its words are.
 
 Items go to the executors in blocks of bounded size, one pass for each block.
 """
@@ -24,18 +24,22 @@ from panelcast.llm.words import record_batch, utf8_values, window_hashes, word_h
 from panelcast.llm.workspace import Workspace
 
 
+_RUN = 4
+_SLOT_BITS = 18
+# Shifts between item and text are counted in cells of 2 ** _CELL_BITS bytes.
+_CELL_BITS = 6
+_PART_CHARS = 65_536
+_PIECE = 16_384
+
+
 @dataclass(frozen=True)
 class LeakConfig:
     #: Largest edit distance, in percent of the item's characters.
     max_edit_percent: int = 20
     #: Items of fewer words match only word for word: a few edits make them ordinary writing.
     min_words: int = 8
-    #: So many words in a row line an item up by themselves.
-    seed_words: int = 4
-    #: Words and pairs at more places of a block than this are too common to vote.
-    rare_places: int = 2
-    #: Largest difference between votes that agree, in words.
-    slack: int = 2
+    #: Runs of an item looked for beyond its allowed edits, if it is long enough: more turn more texts away, but cost more.
+    spare_runs: int = 8
     #: Characters of benchmark text that one pass may hold in memory.
     block_chars: int = 4_000_000
 
@@ -66,10 +70,11 @@ def distances(masks: dict[int, int], size: int, text: bytes, anywhere: bool = Fa
     return found
 
 
-def triples(text: bytes) -> np.ndarray:
-    """How often each run of three bytes occurs, by a hash of 12 bits."""
-    codes = np.frombuffer(text, np.uint8).astype(np.int64)
-    return np.bincount((codes[:-2] * 961 + codes[1:-1] * 31 + codes[2:]) & 4095, minlength=4096)
+def run_slots(text: np.ndarray) -> np.ndarray:
+    """A hash of _SLOT_BITS bits for each run of four bytes."""
+    codes = text.astype(np.uint32)
+    runs = codes[:-3] | codes[1:-2] << np.uint32(8) | codes[2:-1] << np.uint32(16) | codes[3:] << np.uint32(24)
+    return runs * np.uint32(0x9E3779B1) >> np.uint32(32 - _SLOT_BITS)
 
 
 def places_of_bytes(text: bytes) -> dict[int, int]:
@@ -83,125 +88,183 @@ def edit_distance(a: bytes, b: bytes) -> int:
     return distances(places_of_bytes(a), len(a), b)[-1] if a else len(b)
 
 
-class Postings:
-    """Places (item, offset) of each key."""
-
-    def __init__(self, keys: np.ndarray, items: np.ndarray, offsets: np.ndarray, most: int | None = None):
+def rare_runs(places: list[int], wanted: int) -> list[int]:
+    """Starts of at least `wanted` runs that do not overlap, of the least total of `places`, or of all that fit."""
+    size, price = len(places), 2.0
+    while True:
+        cost = [0.0] * (size + _RUN)
+        for k in range(size - 1, -1, -1):
+            cost[k] = min(cost[k + 1], cost[k + _RUN] + places[k] - price)
+        found, k = [], 0
+        while k < size:
+            taken = cost[k] < cost[k + 1]
+            if taken:
+                found.append(k)
+            k += _RUN if taken else 1
+        if len(found) >= min(wanted, (size + _RUN - 1) // _RUN):
+            return found
+        price *= 1.5
+
+
+class RunIndex:
+    """Runs of some items, given as (number, bytes, allowed edits), and where texts have enough of them in step."""
+
+    def __init__(self, items: list[tuple[int, bytes, int]], config: LeakConfig):
+        slots = [run_slots(np.frombuffer(text, np.uint8)) for _, text, _ in items]
+        places = np.bincount(np.concatenate(slots), minlength=2**_SLOT_BITS)
+        starts = [rare_runs(places[s].tolist(), most + config.spare_runs) for s, (_, _, most) in zip(slots, items, strict=True)]
+        self.numbers, texts, edits = zip(*items, strict=True)
+        self.sizes, self.edits = np.array([len(text) for text in texts]), np.array(edits)
+        self.longest, self.reach = int(self.sizes.max()), int((self.sizes + self.edits).max()) + 1
+        keys = np.concatenate([s[at] for s, at in zip(slots, starts, strict=True)])
         order = np.argsort(keys, kind="stable")
-        self.items, self.offsets = items[order], offsets[order]
-        self.keys, self.first, self.count = np.unique(keys[order], return_index=True, return_counts=True)
-        if most is not None:
-            rare = self.count <= most
-            self.keys, self.first, self.count = self.keys[rare], self.first[rare], self.count[rare]
-        self.low_bits = self.keys.dtype.type((1 << 18) - 1)
-        self.known = np.zeros(1 << 18, bool)  # turns most other keys away before the search
-        self.known[self.keys & self.low_bits] = True
-
-    def votes(self, keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(item, start, word) for every place of the keys found at the words `at`."""
-        if not len(self.keys) or not len(keys):
-            return (np.empty(0, np.int64),) * 3
-        likely = np.flatnonzero(self.known[keys & self.low_bits])
-        keys, at = keys[likely], at[likely]
-        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        hit = self.keys[place] == keys
-        place, at = place[hit], at[hit]
-        count = self.count[place]
-        at = np.repeat(at, count)
-        posting = np.repeat(self.first[place] - np.cumsum(count) + count, count) + np.arange(len(at))
-        return self.items[posting], at - self.offsets[posting], at
+        self.items = np.repeat(np.arange(len(items)), [len(at) for at in starts])[order]
+        self.shifts = self.longest - np.concatenate(starts)[order]
+        self.count = np.bincount(keys, minlength=2**_SLOT_BITS).astype(np.int32)
+        self.first = (np.cumsum(self.count) - self.count).astype(np.int32)
+        self.postings: dict[int, np.ndarray] = {}
+        # Runs that every copy keeps; where that is none, the item is looked for everywhere.
+        self.kept = np.array([len(at) for at in starts]) - self.edits
+        # Edits move the runs of a copy by at most their number against each other.
+        width = (self.edits >> _CELL_BITS) + 2
+        self.by_width = [(int(w), np.flatnonzero((width == w) & (self.kept > 0))) for w in np.unique(width)]
+
+    def regions(self, slots: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(item, first byte, end) of all parts of a text that may hold a copy."""
+        for item in np.flatnonzero(self.kept <= 0).tolist():
+            yield self.numbers[item], 0, len(slots) + _RUN
+        piece = max(_PIECE, 4 * self.reach)
+        for start in range(0, max(1, len(slots) - self.reach), piece - self.reach):
+            for item, low, high in self._in_step(slots[start : start + piece]):
+                margin = int(self.edits[item])
+                yield self.numbers[item], max(0, start + low - margin), start + high + int(self.sizes[item]) + margin + 1
+
+    def _in_step(self, slots: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(item, lowest shift, highest shift) wherever enough runs agree on the place of the item."""
+        bits = max(_CELL_BITS, (len(slots) + self.longest).bit_length())
+        if bits not in self.postings:
+            self.postings[bits] = (self.items << bits) + self.shifts
+        count = self.count[slots]
+        at = np.flatnonzero(count)
+        count = count[at]
+        hit = np.repeat(np.arange(len(at)), count)
+        posting = (self.first[slots[at]] - np.cumsum(count) + count)[hit] + np.arange(len(hit))
+        votes = self.postings[bits][posting] + at[hit]
+        cells, size = votes >> _CELL_BITS, len(self.sizes) << (bits - _CELL_BITS)
+        widest = self.by_width[-1][0]
+        total = np.zeros(size + widest + 1, np.int64)
+        np.cumsum(np.bincount(cells, minlength=size + widest), out=total[1:])
+        enough = np.zeros((len(self.sizes), size // len(self.sizes)), bool)
+        for width, items in self.by_width:
+            inside = total[width : width + size] - total[:size]
+            enough[items] = inside.reshape(enough.shape)[items] >= self.kept[items, None]
+        # Cells only tell where to look: there, the runs are counted over the exact range of shifts.
+        near, enough = np.zeros(size + widest, bool), np.flatnonzero(enough)
+        for step in range(widest):
+            near[enough + step] = True
+        votes = np.sort(votes[near[cells]])
+        item = votes >> bits
+        held = np.searchsorted(votes, votes + self.edits[item], side="right") - np.arange(len(votes))
+        votes = votes[(held >= self.kept[item]) & (self.kept[item] > 0)]
+        item, shift = votes >> bits, (votes & (1 << bits) - 1) - self.longest
+        new = np.flatnonzero((np.diff(item, prepend=-1) != 0) | (np.diff(shift, prepend=0) > self.edits[item]))
+        last = np.append(new[1:], len(votes))[: len(new)] - 1
+        yield from zip(item[new].tolist(), shift[new].tolist(), (shift[last] + self.edits[item[last]]).tolist(), strict=True)
 
 
 class ItemIndex:
-    """Items of one block, by their rare words, rare pairs and word runs."""
+    """Items of one block: long ones by their runs of bytes, short ones by all their words."""
 
     def __init__(self, items: list[tuple[int, str]], config: LeakConfig):
-        self.config = config
         split = [(item, text.encode().lower().split()) for item, text in items]
-        self.items = [(item, len(words), b" ".join(words)) for item, words in split if words]
-        hashes = [word_hashes(words) for _, words in split if words]
-        self.masks = {}
+        self.items = [(item, b" ".join(words), len(words)) for item, words in split if words]
         self.short = defaultdict(lambda: defaultdict(list))
-        for k, (_, size, _) in enumerate(self.items):
+        self.most = [len(text) * config.max_edit_percent // 100 for _, text, _ in self.items]
+        self.masks, self.runs, parts, held = {}, {}, [[]], 0
+        self.place = np.full(2**_SLOT_BITS, -1)
+        for k, ((_, text, size), (_, words)) in enumerate(zip(self.items, [s for s in split if s[1]], strict=True)):
             if size < config.min_words:
-                self.short[size][int(window_hashes(hashes[k], size)[0])].append(k)
-        long = [k for k, (_, size, _) in enumerate(self.items) if size >= config.min_words]
-        joined = lambda parts, kind: np.concatenate([np.empty(0, kind), *parts]).astype(kind)
-        owner = lambda less: joined([np.full(len(hashes[k]) - less, k) for k in long], np.int64)
-        offset = lambda less: joined([np.arange(len(hashes[k]) - less) for k in long], np.int64)
-        words, less = joined([hashes[k] for k in long], np.uint64), config.seed_words - 1
-        self.runs = Postings(joined([window_hashes(hashes[k], config.seed_words) for k in long], np.uint64), owner(less), offset(less))
-        self.words = Postings(words, owner(0), offset(0), config.rare_places)
-        vocabulary, count = np.unique(words, return_counts=True)
-        self.common = vocabulary[count > config.rare_places]
-        pairs = [(k, *self.pairs(hashes[k])) for k in long]
-        self.pair_places = Postings(joined([p[1] for p in pairs], np.int64), joined([np.full(len(p[1]), p[0]) for p in pairs], np.int64), joined([p[2] for p in pairs], np.int64), config.rare_places)
-
-    def pairs(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(key, first word) of the pairs of common words that stand side by side."""
-        if not len(self.common):
-            return np.empty(0, np.int64), np.empty(0, np.int64)
-        code = np.minimum(np.searchsorted(self.common, hashes), len(self.common) - 1)
-        at = np.flatnonzero(self.common[code] == hashes)
-        a, b = at[:-1], at[1:]
-        near = b - a == 1
-        a, b = a[near], b[near]
-        return code[a] * len(self.common) + code[b], a
-
-    def lined_up(self, hashes: np.ndarray) -> list[tuple[int, int]]:
-        """(item, first word) wherever an item may stand in a text."""
-        at = np.arange(len(hashes))
-        runs = window_hashes(hashes, self.config.seed_words)
-        # One number for item and start; a start may lie before the text.
-        place = lambda item, start: (item << 32) + start + (1 << 31)
-        found = [place(*self.runs.votes(runs, at[: len(runs)])[:2])]
-        item, start, word = map(np.concatenate, zip(self.words.votes(hashes, at), self.pair_places.votes(*self.pairs(hashes)), strict=True))
-        votes = place(item, start)
-        order = np.argsort(votes)
-        votes, word = votes[order], word[order]
-        # Votes of one word for several offsets are no agreement, so look past them.
-        for step in range(1, self.config.slack + 2):
-            found.append(votes[:-step][(votes[step:] - votes[:-step] <= self.config.slack) & (word[step:] != word[:-step])])
-        return [(place >> 32, (place & 0xFFFFFFFF) - (1 << 31)) for place in sorted(set(np.concatenate(found).tolist()))]
-
-    def closest(self, k: int, words: list[bytes], start: int) -> tuple[int, int, int] | None:
-        """(distance, first word, words) of the run of words near `start` that is closest to an item."""
-        _, size, target = self.items[k]
-        most = len(target) * self.config.max_edit_percent // 100
-        margin = self.config.slack + size // 16
-        first = max(0, start - margin)
-        near = b" ".join(words[first : start + size + margin]) + b" "
+                self.short[size][int(window_hashes(word_hashes(words), size)[0])].append(k)
+                continue
+            if held > _PART_CHARS:
+                parts, held = [*parts, []], 0
+            parts[-1].append((k, text, self.most[k]))
+            held += len(text)
+        self.parts = [RunIndex(part, config) for part in parts if part]
+
+    def may_hold(self, k: int, slots: np.ndarray) -> bool:
+        """Whether part of a text has as many of all runs of an item in step as a copy keeps."""
+        size, most = len(self.items[k][1]), self.most[k]
+        # An edit changes at most as many runs as a run has bytes.
+        needed = size - _RUN + 1 - _RUN * most
+        if needed <= 0:
+            return True
+        if k not in self.runs:
+            own = run_slots(np.frombuffer(self.items[k][1], np.uint8))
+            offsets = np.argsort(own, kind="stable")
+            self.runs[k] = offsets, *np.unique(own[offsets], return_index=True, return_counts=True)
+        offsets, own, first, times = self.runs[k]
+        self.place[own] = np.arange(len(own))
+        found = self.place[slots]
+        self.place[own] = -1
+        at = (found >= 0).nonzero()[0]
+        if len(at) < needed:
+            return False
+        found = found[at]
+        count = times[found]
+        end = count.cumsum()
+        offset = offsets[(first[found] - end + count).repeat(count) + np.arange(end[-1])]
+        shift = at.repeat(count) - offset
+        order = shift.argsort(kind="stable")
+        shift = shift[order]
+        low = shift[: len(shift) - needed + 1]
+        low = low[shift[needed - 1 :] - low <= most]
+        if not len(low):
+            return False
+        low, offset = np.unique(low), offset[order]
+        # Each run of the item counts once, at its lowest shift inside the range.
+        order = np.argsort(offset, kind="stable")
+        again = np.flatnonzero(np.diff(offset[order]) == 0)
+        before = np.full(len(shift), -size - 1)
+        before[order[again + 1]] = shift[order[again]]
+        low = low[:, None]
+        return bool((((shift >= low) & (shift <= low + most) & (before < low)).sum(axis=1) >= needed).any())
+
+    def closest(self, k: int, text: bytes, first: int, end: int) -> tuple[int, int, int] | None:
+        """(distance, first word, words) of the run of words between two places of a text that is closest to an item."""
+        target, most = self.items[k][1], self.most[k]
         if k not in self.masks:
-            self.masks[k] = places_of_bytes(target), places_of_bytes(target[::-1]), triples(target)
-        ahead, back, held = self.masks[k]
-        # An edit changes at most three of the item's runs of three bytes.
-        if np.minimum(held, triples(near)).sum() < len(target) - 2 - 3 * most:
-            return None
+            self.masks[k] = places_of_bytes(target), places_of_bytes(target[::-1])
+        ahead, back = self.masks[k]
+        near, best = text[first:end], None
         ends = distances(ahead, len(target), near, anywhere=True)
-        if min(ends) > most:
-            return None
-        distance, end = min((ends[at], at) for at, c in enumerate(near) if c == 32)
-        if distance > most:
-            return None
-        reverse = near[:end][::-1][: len(target) + most + 1]
-        starts = distances(back, len(target), reverse)
-        distance, length = min((starts[at], at) for at in range(1, len(starts)) if at == end or reverse[at : at + 1] == b" ")
-        if distance > most:
+        for least, at in sorted((ends[at], at) for at, c in enumerate(near) if c == 32 and ends[at] <= most):
+            if best and least >= best[0]:
+                break
+            stop = first + at
+            reverse = text[max(0, stop - len(target) - most - 1) : stop][::-1]
+            starts = distances(back, len(target), reverse)
+            whole = [(starts[n], n) for n in range(1, len(starts)) if n == stop or reverse[n : n + 1] == b" "]
+            distance, length = min(whole, default=(most + 1, 0))
+            if distance <= most and (best is None or distance < best[0]):
+                best = distance, stop - length, length
+        if best is None:
             return None
-        return distance, first + near[: end - length].count(b" "), near[end - length : end].count(b" ") + 1
+        distance, start, length = best
+        return distance, text.count(b" ", 0, start), text.count(b" ", start, start + length) + 1
 
     def leaks(self, texts: Iterable[bytes | None]) -> list[tuple[int, int, int, int, int]]:
         """(text, item, first word, words, edit distance) of every leaked item, each at its best place."""
         found = []
-        for k, text in enumerate(texts):
-            words = (text or b"").lower().split()
-            hashes, best, done = word_hashes(words), {}, {}
-            for item, start in self.lined_up(hashes):
-                if start - done.get(item, -len(words) - start - 9) <= self.config.slack:
-                    continue  # inside the reach of the last search
-                done[item] = start
-                if place := self.closest(item, words, start):
-                    best[item] = min(best.get(item, place), place)
+        for k, value in enumerate(texts):
+            words, best = (value or b"").lower().split(), {}
+            text = b" ".join([*words, b""])
+            slots = run_slots(np.frombuffer(text.ljust(_RUN), np.uint8))
+            for part in self.parts:
+                for item, first, end in part.regions(slots):
+                    if self.may_hold(item, slots[first:end]) and (place := self.closest(item, text, first, end)):
+                        best[item] = min(best.get(item, place), place)
+            hashes = word_hashes(words) if self.short else None
             for size, held in self.short.items():
                 runs = window_hashes(hashes, size)
                 for at in np.flatnonzero(np.isin(runs, np.array(list(held), np.uint64))).tolist():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from panelcast.llm import near_duplicates as near_duplicate_steps
-from panelcast.llm.benchmark_leaks import benchmark_leaks, edit_distance
+from panelcast.llm.benchmark_leaks import ItemIndex, LeakConfig, benchmark_leaks, edit_distance
 from panelcast.llm.components import connected_components
 from panelcast.llm.near_duplicates import NearDuplicateConfig, near_duplicates
 from panelcast.llm.repeated_passages import PassageConfig, remove_repeated_passages
@@ -177,6 +177,38 @@ def test_leaks_are_found_without_four_words_in_a_row(spark):
     assert sorted(map(tuple, found)) == [(1, 7, 30, 16, 4), (2, 7, 30, 18, 2), (3, 8, 30, 3, 0)]
 
 
+def test_leaks_of_common_words_equal_comparing_every_run():
+    draw = random.Random(8)
+    vocabulary = ["über", "lich", "der", "ein", "keit", "a"]
+    text = lambda count: " ".join(draw.choices(vocabulary, k=count))
+    items = [(k, text(draw.randrange(8, 13))) for k in range(30)] + [(50, "a b c d e f g h"), (51, text(70))]
+    texts = ["", "a", text(40)]
+    for _, item in items:
+        edited = list(item)
+        for _ in range(draw.randrange(len(item) // 5 + 2)):
+            edited[draw.randrange(len(edited))] = draw.choice(["", "x", " ", "de"])
+        texts.append(f"{text(draw.randrange(9))} {''.join(edited)} {text(4)}")
+
+    def closest(item, words):
+        near = len(item.encode()) // 5
+        runs = {" ".join(words[a:b]).encode() for a in range(len(words)) for b in range(a + 1, len(words) + 1)}
+        return min((d for run in runs if abs(len(run) - len(item.encode())) <= near and (d := edit_distance(item.encode(), run)) <= near), default=None)
+
+    expected = {(k, item): d for k, value in enumerate(texts) for item, words in items if (d := closest(words, value.split())) is not None}
+    found = ItemIndex(items, LeakConfig()).leaks([value.encode() for value in texts])
+    assert {(k, item): d for k, item, _, _, d in found} == expected and len(expected) >= 20
+    for k, item, first, count, distance in found:
+        assert edit_distance(dict(items)[item].encode(), " ".join(texts[k].split()[first : first + count]).encode()) == distance
+
+
+def test_leaks_in_long_texts_lie_at_their_places():
+    draw = random.Random(9)
+    text, item = words(draw, 12_000), words(draw, 30)
+    for place in (0, 2_700, 5_400, 11_970):
+        held = [*text[:place], *item[:9], "q", *item[10:], *text[place + 30 :]]
+        assert [leak[1:4] for leak in ItemIndex([(1, " ".join(item))], LeakConfig()).leaks([" ".join(held).encode()])] == [(1, place, 30)]
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é𝒳</p>" * 200
     rows = [(1, "http://a.example/x y", long), (2, None, long), (3, "http://b.example/", "small"), (4, "http://c.example/", "small"), (5, "http://d.example/", None), (6, "http://e.example/", "line\r\n\r\nWARC/1.0\r\n" * 90)]
