@@ -201,6 +201,15 @@ def test_leaks_of_common_words_equal_comparing_every_run():
         assert edit_distance(dict(items)[item].encode(), " ".join(texts[k].split()[first : first + count]).encode()) == distance
 
 
+def test_the_pipeline_drops_edited_copies_of_common_words(spark, tmp_path):
+    item = "the old man and the sea saw the old sea"
+    shuffled = [" ".join(item.split()[k:] + item.split()[:k]) for k in range(1, 10)]
+    spark.createDataFrame(list(enumerate([item, *shuffled])), "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, "she read: thee old man und the sea sew the odd sea again", "s"), (2, "the sea is old and a man saw it there one day", "s")]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, DOCS), str(tmp_path))
+    assert [r.doc_id for r in kept.collect()] == [2]
+
+
 def test_leaks_in_long_texts_lie_at_their_places():
     draw = random.Random(9)
     text, item = words(draw, 12_000), words(draw, 30)
