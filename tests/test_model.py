@@ -6,6 +6,7 @@ import glob
 import random
 from statistics import median
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,3 +122,22 @@ def test_importances_are_shares_of_split_gain(spark, small_dir, run):
         gains[name] = gains.get(name, 0.0) + split.gain
     found = {r.feature: r.importance for r in modeling.model_training_job(spark, small_dir).collect()}
     assert found == {name: pytest.approx(gain / sum(gains.values())) for name, gain in gains.items()}
+
+
+def test_flags_lead_rows_to_the_nodes_that_single_splits_give():
+    draw = np.random.default_rng(4)
+    block = {"names": ["a", "b", "c"], "region": draw.integers(-1, 3, 500), "bins": draw.integers(0, 6, (2, 500)).astype(np.uint16), "missing": [5, 4], "weight": np.ones(500)}
+    split = lambda feature, cut, region, left: boosting.Split(feature, cut, None, region, left, 1.0, 1)
+    splits = {1: split("x", 2, None, True), 2: split("y", 1, None, False), 3: split("county", None, "b", True), 5: split("county", None, "far", True), 7: split("x", 3, None, False)}
+
+    def node(row, at=1):
+        if at not in splits:
+            return at
+        s, k = splits[at], "xy".find(splits[at].feature)
+        if s.region:
+            right = block["region"][row] >= 0 and block["names"][block["region"][row]] == s.region
+        else:
+            right = not s.missing_left if block["bins"][k][row] == block["missing"][k] else block["bins"][k][row] > s.bin
+        return node(row, 2 * at + right)
+
+    assert boosting._leaf_of(block, boosting.Tree(splits), ("x", "y")).tolist() == [node(row) for row in range(500)]
