@@ -45,9 +45,11 @@ class PhraseConfig:
     absorbed_percent: int = 80
     top: int = 2000
     #: Suffixes that one group counts at a time.
-    group_suffixes: int = 250_000
+    group_suffixes: int = 100_000
     #: Text that a task reads before it counts.
-    chunk_bytes: int = 4_000_000
+    chunk_bytes: int = 2_000_000
+    #: Different words that a task counts before it passes them on.
+    held_words: int = 100_000
     #: Text for each slice of pair hashes, and for each bit of the array of frequent pairs.
     slice_bytes: int = 16_000_000
     bytes_per_bit: int = 64
@@ -112,7 +114,7 @@ def _count(config: PhraseConfig, slice_bits: int):
             cuts = np.searchsorted(pairs, np.arange(1, 2**slice_bits, dtype=np.uint64) << np.uint64(64 - slice_bits)) if slice_bits else []
             packed = zip(np.split(pairs, cuts), np.split(times.astype(np.uint32), cuts), strict=True)
             yield record_batch([(None, None, None, k, p.tobytes(), c.tobytes()) for k, (p, c) in enumerate(packed) if len(p)], COUNTED)
-            if sum(map(len, counts.values())) > 300_000:
+            if sum(map(len, counts.values())) > config.held_words:
                 yield word_rows(counts)
                 counts = {}
         yield word_rows(counts)

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 
-from panelcast.llm.phrase_mining import PhraseConfig, _subtrees, mine_phrases
+from panelcast.llm.phrase_mining import PhraseConfig, _count, _subtrees, mine_phrases
 
 LOWER = {code: code + 32 for code in range(65, 91)}
 
@@ -63,3 +63,11 @@ def test_a_group_is_counted_without_an_object_for_each_suffix():
     tracemalloc.stop()
     assert sorted(counted.to_pylist(), key=str) == sorted(({"lang": "en", "phrase": f"w{k} of", "n": 2000} for k in range(50)), key=str)
     assert peak < 3_000_000
+
+
+def test_counted_words_are_passed_on_before_they_fill_a_task():
+    config = PhraseConfig(chunk_bytes=100_000)
+    texts = [" ".join(f"w{k}" for k in range(first, first + 10_000)) for first in range(0, 250_000, 10_000)]
+    batches = pa.table({"lang": ["en"] * len(texts), "text": texts}).to_batches(max_chunksize=1)
+    sizes = [batch.num_rows for batch in _count(config, 0)(iter(batches)) if batch.num_rows > 1]
+    assert sum(sizes) == 250_000 and max(sizes) <= 130_000
