@@ -112,7 +112,7 @@ class RunIndex:
     def __init__(self, items: list[tuple[int, bytes, int]], config: LeakConfig):
         slots = [run_slots(np.frombuffer(text, np.uint8)) for _, text, _ in items]
         places = np.bincount(np.concatenate(slots), minlength=2**_SLOT_BITS)
-        starts = [rare_runs(places[s].tolist(), most + config.spare_runs) for s, (_, _, most) in zip(slots, items, strict=True)]
+        starts = [np.array(rare_runs(places[s].tolist(), most + config.spare_runs), np.int64) for s, (_, _, most) in zip(slots, items, strict=True)]
         self.numbers, texts, edits = zip(*items, strict=True)
         self.sizes, self.edits = np.array([len(text) for text in texts]), np.array(edits)
         self.longest, self.reach = int(self.sizes.max()), int((self.sizes + self.edits).max()) + 1

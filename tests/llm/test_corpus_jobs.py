@@ -201,6 +201,11 @@ def test_leaks_of_common_words_equal_comparing_every_run():
         assert edit_distance(dict(items)[item].encode(), " ".join(texts[k].split()[first : first + count]).encode()) == distance
 
 
+def test_leaks_of_items_shorter_than_a_run():
+    found = ItemIndex([(1, "ab"), (2, "one two three")], LeakConfig(min_words=1)).leaks([b"", b"x ab one twq three"])
+    assert found == [(1, 1, 1, 1, 0), (1, 2, 2, 3, 1)]
+
+
 def test_the_pipeline_drops_edited_copies_of_common_words(spark, tmp_path):
     item = "the old man and the sea saw the old sea"
     shuffled = [" ".join(item.split()[k:] + item.split()[:k]) for k in range(1, 10)]
