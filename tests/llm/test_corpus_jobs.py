@@ -223,6 +223,36 @@ def test_leaks_in_long_texts_lie_at_their_places():
         assert [leak[1:4] for leak in ItemIndex([(1, " ".join(item))], LeakConfig()).leaks([" ".join(held).encode()])] == [(1, place, 30)]
 
 
+def test_ordinary_texts_are_not_compared_byte_by_byte_with_items(monkeypatch):
+    draw = random.Random(10)
+    syllables = ["th", "in", "er", "tion", "an", "the", "ing", "on", "ed", "st"]
+    text = lambda count: " ".join("".join(draw.choices(syllables, k=draw.randrange(1, 5))) for _ in range(count))
+    items = [(k, text(40)) for k in range(20)]
+    texts = [text(400).encode() for _ in range(20)] + [f"{text(50)} {items[3][1]} {text(50)}".encode()]
+    compared, closest = [], ItemIndex.closest
+    monkeypatch.setattr(ItemIndex, "closest", lambda self, k, *place: compared.append(k) or closest(self, k, *place))
+    assert ItemIndex(items, LeakConfig()).leaks(texts) == [(20, 3, 50, 40, 0)]
+    assert set(compared) == {3}
+
+
+def test_leaks_do_not_depend_on_the_texts_searched_together(monkeypatch):
+    draw = random.Random(11)
+    items = [(k, " ".join(words(draw, draw.randrange(8, 60)))) for k in range(40)]
+    texts = [b"", None]
+    for _, item in items:
+        edited = list(item)
+        for _ in range(draw.randrange(len(item) // 6)):
+            edited[draw.randrange(len(edited))] = draw.choice(["", "x", " ", "de"])
+        # Copies at both ends of texts, and one cut in two by the end of a text, which is none.
+        texts += ["".join(edited).encode(), item[: len(item) // 2].encode(), item[len(item) // 2 :].encode()]
+    alone = [(k, *leak[1:]) for k, value in enumerate(texts) for leak in ItemIndex(items, LeakConfig()).leaks([value])]
+    assert ItemIndex(items, LeakConfig()).leaks(texts) == alone and {k for k, *_ in alone} == set(range(2, len(texts), 3))
+    monkeypatch.setattr("panelcast.llm.benchmark_leaks._SHEET", 1)
+    monkeypatch.setattr("panelcast.llm.benchmark_leaks._GROUP", 3000)
+    monkeypatch.setattr("panelcast.llm.benchmark_leaks._COMPARED", 3000)
+    assert ItemIndex(items, LeakConfig()).leaks(texts) == alone
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é𝒳</p>" * 200
     rows = [(1, "http://a.example/x y", long), (2, None, long), (3, "http://b.example/", "small"), (4, "http://c.example/", "small"), (5, "http://d.example/", None), (6, "http://e.example/", "line\r\n\r\nWARC/1.0\r\n" * 90)]
